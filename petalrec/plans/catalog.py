@@ -58,6 +58,11 @@ def profiles(spark: SparkSession, data_dir: str, strategy: str = "mean") -> Data
     return cat.user_profiles(hist, unit_vectors(spark, data_dir), strategy)
 
 
+def user_profiles_from(history: DataFrame, units: DataFrame, strategy: str = "mean") -> DataFrame:
+    """Profiles of the users in ``history`` (user_id, product_id[, confidence_score])."""
+    return cat.user_profiles(history, units, strategy)
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = rv.scored_reviews(spark, data_dir).select("user_id", "product_id", "confidence_score").cache()
     units = unit_vectors(spark, data_dir).cache()

@@ -10,7 +10,7 @@ from petalrec.operators import recommend as rc
 from petalrec.operators import text
 from petalrec.plans import catalog as pc
 from petalrec.plans import reviews as rv
-from petalrec.session import work_dir
+from petalrec.session import materialize, work_dir
 from petalrec.sources.tables import read_table
 
 
@@ -19,19 +19,20 @@ class ServingInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
-        self.reviews = rv.deduped_reviews(spark, data_dir)
-        self.history = prep.user_histories(self.reviews)
+        self.reviews = materialize(rv.deduped_reviews(spark, data_dir).select(
+            "user_id", "product_id", "rating", "cmt_date"))
+        self.history = materialize(prep.user_histories(self.reviews))
         self.users = self.reviews.select("user_id").distinct()
         self.factors = read_table(spark, data_dir, "model_factors")
         self.user_f, self.item_f = rc.factor_sides(self.factors)
-        self.units = pc.unit_vectors(spark, data_dir)
-        self.profiles = pc.profiles(spark, data_dir, "mean")
-        self.popular = rc.popularity_list(self.reviews)
-        self.items = pc.enriched(spark, data_dir)
-        self.segments = prep.segment_users(text.label(self.reviews))
+        self.units = materialize(pc.unit_vectors(spark, data_dir))
+        self.profiles = materialize(pc.user_profiles_from(self.history, self.units, "mean"))
+        self.popular = materialize(rc.popularity_list(self.reviews))
+        self.items = materialize(pc.enriched(spark, data_dir))
+        self.segments = materialize(prep.segment_users(text.label(self.reviews)))
 
     def cf_lists(self, k: int) -> DataFrame:
-        return rc.top_k(self.user_f, self.item_f, self.history, k)
+        return materialize(rc.top_k(self.user_f, self.item_f, self.history, k))
 
     def popular_lists(self, k: int) -> DataFrame:
         return rc.popular_fallback(self.users, self.popular, self.history, k)
@@ -40,12 +41,13 @@ class ServingInputs:
         return rc.content_fallback(self.users, self.history, self.profiles, self.units, self.popular, k)
 
     def hybrid_lists(self, k: int) -> DataFrame:
-        return rc.hybrid_fallback(self.content_lists(2 * k), self.popular, self.popular_lists(k), k)
+        return materialize(rc.hybrid_fallback(materialize(self.content_lists(2 * k)), self.popular,
+                                              materialize(self.popular_lists(k)), k))
 
     def recommendations(self, k: int) -> DataFrame:
         trainable = self.segments.filter(F.col("is_trainable_user")).select("user_id")
-        return rc.recommend(self.users, trainable, self.cf_lists(k), self.hybrid_lists(k),
-                            self.popular_lists(k), self.items)
+        return materialize(rc.recommend(self.users, trainable, self.cf_lists(k), self.hybrid_lists(k),
+                                        self.popular_lists(k), self.items))
 
     def signals(self, k: int = 50) -> DataFrame:
         cands = self.recommendations(k).select("user_id", "rank", "product_id", "score", "method")

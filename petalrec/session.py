@@ -116,3 +116,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(zpath)
     _SHIPPED[app] = zpath
+
+
+def materialize(df):
+    """Write a DataFrame to the checkpoint folder and continue from the written copy.
+
+    Used where several downstream steps reuse a table: it cuts the lineage (so a
+    lost executor recomputes from the checkpoint, not from the raw scans) and keeps
+    query plans small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
