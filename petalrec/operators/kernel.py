@@ -101,6 +101,7 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int = 10, *,
                  query_cols: list[str] | None = None, item_cols: list[str] | None = None,
                  mask_fn: MaskFn | None = None, k_col: str | None = None,
                  decimals: int | None = 6,
+                 query_cells: str | None = None, item_cell: str | None = None,
                  query_block_rows: int = QUERY_BLOCK_ROWS,
                  item_block_rows: int = ITEM_BLOCK_ROWS) -> DataFrame:
     """Top ``k`` items per query by dot product of vectors.
@@ -110,7 +111,9 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int = 10, *,
     gets min(k, allowed items) rows. ``mask_fn(queries_pdf, items_pdf)`` may
     return a boolean matrix of allowed pairs built from ``query_cols`` and
     ``item_cols`` (per-query filters). ``k_col`` names a per-query k, at most ``k``.
-    Pass unit vectors to rank by cosine.
+    Pass unit vectors to rank by cosine. With ``item_cell`` (an item's partition
+    id) and ``query_cells`` (an array of cell ids per query), each query is only
+    scored against the items of its cells: an inverted-file search.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -120,23 +123,28 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int = 10, *,
     if n_q == 0 or n_i == 0:
         return spark.createDataFrame([], f"{query_key} bigint, {item_key} bigint, score double, rank int")
     par = spark.sparkContext.defaultParallelism
-    b_i = max(1, math.ceil(n_i / item_block_rows))
-    b_q = max(1, math.ceil(n_q / query_block_rows), par // b_i)
+    cells = item_cell is not None
+    b_i = 2 if cells else max(1, math.ceil(n_i / item_block_rows))
+    b_q = max(1, math.ceil(n_q / query_block_rows), par // (1 if cells else b_i))
     q = queries.select(F.col(query_key).cast("long").alias("qid"),
                        F.transform(query_vec, lambda x: x.cast("double")).alias("qvec"),
-                       *([F.col(k_col).cast("long").alias("__k")] if k_col else []), *qcols)
-    left = (q.withColumn("__qb", bucket("qid", b_q))
-            .withColumn("__ib", F.explode(F.sequence(F.lit(0), F.lit(b_i - 1))))
+                       *([F.col(k_col).cast("long").alias("__k")] if k_col else []), *qcols,
+                       *([F.col(query_cells).alias("__cells")] if cells else []))
+    ib = F.explode("__cells") if cells else F.explode(F.sequence(F.lit(0), F.lit(b_i - 1)))
+    left = (q.withColumn("__qb", bucket("qid", b_q)).withColumn("__ib", ib)
             .withColumn("__kind", F.lit(0)).withColumn("xid", F.lit(None).cast("long")))
-    if exclude is not None:
+    if cells:
+        left = left.drop("__cells")
+    if exclude is not None and not cells:
         ex = exclude.select(F.col(query_key).cast("long").alias("qid"),
                             F.col(item_key).cast("long").alias("xid"))
         ex = (ex.withColumn("__qb", bucket("qid", b_q)).withColumn("__ib", bucket("xid", b_i))
               .withColumn("__kind", F.lit(1)))
         left = left.unionByName(ex, allowMissingColumns=True)
     it = items.select(F.col(item_key).cast("long").alias("iid"),
-                      F.transform(item_vec, lambda x: x.cast("double")).alias("ivec"), *icols)
-    right = (it.withColumn("__ib", bucket("iid", b_i))
+                      F.transform(item_vec, lambda x: x.cast("double")).alias("ivec"), *icols,
+                      *([F.col(item_cell).cast("int").alias("__cell")] if cells else []))
+    right = (it.withColumn("__ib", F.col("__cell") if cells else bucket("iid", b_i))
              .withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(b_q - 1)))))
     schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("iid", T.LongType()),
                            T.StructField("score", T.DoubleType()), T.StructField("lrank", T.IntegerType())])
