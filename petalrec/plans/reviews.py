@@ -61,20 +61,23 @@ PREPARED_COLUMNS = ["user_id", "product_id", "rating", "cmt_date", "comment_qual
                     "split"]
 
 
-def prepare_from_reviews(reviews: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """The whole preparation chain on clean reviews (user, product, rating, time, comments)."""
+def prepare_from_reviews(reviews: DataFrame, as_of: str = AS_OF, validation: bool = False) -> DataFrame:
+    """The whole preparation chain on clean reviews (user, product, rating, time, comments).
+
+    With ``validation``, each user's second-to-last positive is held out as 'val'.
+    """
     scored = text.confidence(cleaning.dedup_latest(reviews), as_of)
     labelled = text.label(scored)
     segmented = prep.with_segments(labelled)
     filtered = prep.filter_items(segmented).drop("rounds")
-    split = prep.leave_one_out(filtered)
+    split = prep.leave_one_out(filtered, validation=validation)
     # Users whose rows were all held out or dropped keep nothing.
     with_train = split.filter(F.col("split") == "train").select("user_id").distinct()
     return split.join(with_train, "user_id", "left_semi").select(*PREPARED_COLUMNS)
 
 
-def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_from_reviews(clean_reviews(spark, data_dir))
+def prepared(spark: SparkSession, data_dir: str, validation: bool = False) -> DataFrame:
+    return prepare_from_reviews(clean_reviews(spark, data_dir), validation=validation)
 
 
 def prepared_train(spark: SparkSession, data_dir: str) -> DataFrame:
