@@ -117,13 +117,18 @@ def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_events(history, read_table(spark, data_dir, "staged_events"))
 
 
+# Output column order of the merged review history and of the event stream's table.
+MERGED_COLUMNS = ["user_id", "product_id", "rating", "cmt_date", "comment", "source"]
+STREAMED_COLUMNS = ["user_id", "product_id", "rating", "cmt_date", "comment", "interaction_type", "ingested_at"]
+
+
 def merge_staged_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge, write the quarantine and the merged history; returns the merged history."""
     out = out_dir or work_dir(spark, "merge_staged_events")
     events = read_table(spark, data_dir, "staged_events")
     ingest.rejected_events(events).write.mode("overwrite").parquet(f"{out}/quarantine")
     merged_history(spark, data_dir).write.mode("overwrite").parquet(f"{out}/history")
-    return spark.read.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history").select(*MERGED_COLUMNS)
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,7 +138,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None
                                      f"{out}/checkpoint")
     q1.awaitTermination()
     q2.awaitTermination()
-    return ingest.read_merged_events(spark, f"{out}/data")
+    return ingest.read_merged_events(spark, f"{out}/data").select(*STREAMED_COLUMNS)
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.leave_one_out(labelled_reviews(spark, data_dir))
 
 
+def split_from_reviews(clean: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """The same split as ``temporal_split``, from already validated reviews."""
+    return prep.leave_one_out(text.label(text.confidence(cleaning.dedup_latest(clean), as_of)))
+
+
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal_split(spark, data_dir).filter(F.col("split") == "train")
 

@@ -41,25 +41,30 @@ class TrainingInputs:
         self.digest = cleaning.fingerprint(clean, ["user_id", "product_id", "rating", "cmt_date"]).first()["digest"]
         self.rows = materialize(rv.prepare_from_reviews(clean, validation=validation))
         self.train = self.rows.filter(F.col("split") == "train")
-        self.positives = materialize(prep.positive_pairs(self.train).select(
+        # Negative sampling works on the leave-one-out split of every deduplicated review
+        # (before segmentation and item filtering), so "a user's positives" means all of
+        # their training positives, not only those that survive the filters.
+        self.split = materialize(rv.split_from_reviews(clean))
+        self.split_train = self.split.filter(F.col("split") == "train")
+        self.positives = materialize(prep.positive_pairs(self.split_train).select(
             "user_id", "product_id", "confidence_score"))
         catalog = read_table(spark, data_dir, "catalog_products").select("product_id", "type")
-        train_items = self.train.select("product_id").distinct()
+        train_items = self.split_train.select("product_id").distinct()
         # Candidate negatives: the catalogue and every product with training rows.
         self.items = materialize(catalog.join(train_items, "product_id", "full"))
 
     def hard(self) -> DataFrame:
-        return materialize(prep.hard_negatives(self.rows))
+        return materialize(prep.hard_negatives(self.split))
 
     def popularity(self) -> DataFrame:
-        return prep.item_popularity(self.train, read_table(self.spark, self.data_dir, "catalog_products"))
+        return prep.item_popularity(self.split_train, read_table(self.spark, self.data_dir, "catalog_products"))
 
     def neighbours(self, n: int = 50) -> DataFrame:
         units = pc.unit_vectors(self.spark, self.data_dir).select("product_id", F.col("unit").alias("features"))
         return materialize(rc.similar_items(units, n, "features"))
 
     def sentiment(self) -> DataFrame:
-        return self.train.groupBy("product_id").agg(F.avg("comment_quality").alias("sentiment"))
+        return self.split_train.groupBy("product_id").agg(F.avg("comment_quality").alias("sentiment"))
 
     def matrix(self) -> DataFrame:
         return prep.interaction_matrix(self.train, "confidence").select("user_id", "product_id", "value")
