@@ -202,3 +202,67 @@ def nightly_data_refresh(spark: SparkSession, data_dir: str, state: str | None =
      .write.mode("overwrite").text(f"{marker}/statistics"))
     spark.createDataFrame([(fp["digest"],)], "digest string").write.mode("overwrite").parquet(f"{marker}/_DONE")
     return stored.select(*NIGHTLY_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names, UTC
+# session time zone) that states what the jobs above return; the tests compare them.
+
+REQUEST_STATS_SQL = """
+WITH per_group AS (
+    SELECT CAST("timestamp" AS DATE) AS day,
+           count(*) AS requests,
+           avg(latency_ms) AS latency_mean,
+           min(latency_ms) AS latency_min,
+           max(latency_ms) AS latency_max,
+           list_sort(list(latency_ms))[CAST(floor(count(*) * 0.95) AS BIGINT) + 1] AS latency_p95,
+           count(*) FILTER (WHERE fallback) AS fallbacks,
+           count(*) FILTER (WHERE error IS NOT NULL) AS errors
+    FROM request_log
+    GROUP BY GROUPING SETS ((CAST("timestamp" AS DATE)), ())
+)
+SELECT day, requests, latency_mean, latency_min, latency_max, latency_p95, fallbacks, errors,
+       fallbacks / requests AS fallback_rate, errors / requests AS error_rate
+FROM per_group
+"""
+
+INGEST_STATS_SQL = """
+SELECT CAST(ingested_at AS DATE) AS day, interaction_type,
+       count(*) AS events, count(DISTINCT interaction_id) AS distinct_events,
+       min(ingested_at) AS first_at, max(ingested_at) AS last_at
+FROM staged_events
+GROUP BY 1, 2
+"""
+
+# One row per (run, iteration): the latest log line; a tie on time keeps the largest
+# values, as the job does.
+LATEST_ITERATIONS_SQL = """
+SELECT * FROM run_iterations
+QUALIFY row_number() OVER (PARTITION BY run_id, iteration
+                           ORDER BY "timestamp" DESC, loss DESC, validation_recall DESC NULLS LAST,
+                                    validation_ndcg DESC NULLS LAST, wall_time_seconds DESC) = 1
+"""
+
+LEARNING_CURVES_SQL = f"""
+WITH latest AS ({LATEST_ITERATIONS_SQL})
+SELECT run_id, iteration, loss, validation_recall, validation_ndcg,
+       loss - lag(loss) OVER (PARTITION BY run_id ORDER BY iteration) AS loss_change
+FROM latest
+"""
+
+RUN_HISTORY_SQL = f"""
+WITH latest AS ({LATEST_ITERATIONS_SQL}), curve AS (
+    SELECT run_id, count(DISTINCT iteration) AS iterations, arg_max(loss, iteration) AS final_loss,
+           max(validation_recall) AS best_val_recall
+    FROM latest GROUP BY run_id
+), best AS (
+    SELECT run_id,
+           row_number() OVER (PARTITION BY model_type
+                              ORDER BY recall_at_10 DESC, started_at, run_id) AS place
+    FROM training_runs
+    WHERE status = 'completed' AND recall_at_10 IS NOT NULL
+)
+SELECT r.run_id, r.model_type, r.status, r.started_at, r.recall_at_10,
+       CAST(coalesce(c.iterations, 0) AS INTEGER) AS iterations, c.final_loss, c.best_val_recall,
+       coalesce(b.place = 1, false) AS is_best
+FROM training_runs r LEFT JOIN curve c USING (run_id) LEFT JOIN best b USING (run_id)
+"""
