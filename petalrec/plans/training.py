@@ -37,7 +37,8 @@ class TrainingInputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, validation: bool = False):
         self.spark, self.data_dir = spark, data_dir
-        clean = rv.clean_reviews(spark, data_dir)
+        # Parsing the raw export is the costliest scan; it is done once and reused.
+        clean = materialize(rv.clean_reviews(spark, data_dir))
         self.digest = cleaning.fingerprint(clean, ["user_id", "product_id", "rating", "cmt_date"]).first()["digest"]
         self.rows = materialize(rv.prepare_from_reviews(clean, validation=validation))
         self.train = self.rows.filter(F.col("split") == "train")
@@ -278,14 +279,15 @@ def bpr_factors(t: TrainingInputs, params: dict | None = None, log: list | None
         trip = sampling.sample_triplets(t.positives, hard, t.items, 5, 0.3, p["seed"], epoch)
         trip = trip.join(weights, ["user_id", "pos_id"])
         users, items, loss = tr.bpr_epoch(trip, users, items, lr, p["reg"], blocks)
-        recall = _val_recall(users, items, seen, val)
+        # The written factors are the epoch's checkpoint: later steps read them back.
         users.write.mode("overwrite").parquet(f"{state}/epoch={epoch}/users")
         items.write.mode("overwrite").parquet(f"{state}/epoch={epoch}/items")
+        users = spark.read.parquet(f"{state}/epoch={epoch}/users")
+        items = spark.read.parquet(f"{state}/epoch={epoch}/items")
+        recall = _val_recall(users, items, seen, val)
         history.append({"epoch": epoch, "loss": loss, "validation_recall": recall})
         spark.createDataFrame(history, "epoch int, loss double, validation_recall double").coalesce(1).write.mode(
             "overwrite").parquet(f"{state}/epochs")
-        users = spark.read.parquet(f"{state}/epoch={epoch}/users")
-        items = spark.read.parquet(f"{state}/epoch={epoch}/items")
     best = best_of(history)
     bu = spark.read.parquet(f"{state}/epoch={best['epoch']}/users")
     bi = spark.read.parquet(f"{state}/epoch={best['epoch']}/items").join(

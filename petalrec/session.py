@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution with skew
@@ -36,6 +37,7 @@ def build_session(master: str | None = None, app: str = "petalrec",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
@@ -126,4 +128,9 @@ def materialize(df):
     query plans small.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: an eager checkpoint of an unpersisted plan runs it twice (once to
+    # count, once to write). The cache is dropped once the checkpoint files exist.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
