@@ -337,3 +337,77 @@ def write_training_tables(spark: SparkSession, data_dir: str, out_dir: str) -> D
     if bad:
         raise ValueError(f"prepared tables break invariants: {bad}")
     return stored
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) that
+# states what the review jobs return; the tests compare them.
+
+# Every raw row, typed, with its validation outcome (the first failing rule).
+VALIDATED_REVIEWS_SQL = r"""
+WITH trimmed AS (
+    SELECT regexp_replace(user_id, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS u,
+           regexp_replace(product_id, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS p,
+           regexp_replace(rating, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS r,
+           regexp_replace(cmt_date, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS t,
+           comment, processed_comment
+    FROM review_rows
+), parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(u, '[+-]?[0-9]+(\.[0-9]*)?')
+             THEN TRY_CAST(regexp_extract(u, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS uid,
+        CASE WHEN regexp_full_match(p, '[+-]?[0-9]+(\.[0-9]*)?')
+             THEN TRY_CAST(regexp_extract(p, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS pid,
+        CASE WHEN regexp_full_match(r, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(r AS DOUBLE) END AS rt,
+        coalesce(try_strptime(t, '%Y-%m-%d %H:%M:%S'), try_strptime(t, '%d/%m/%Y'),
+                 try_strptime(t, '%Y-%m-%d'), try_strptime(t, '%d-%m-%Y'),
+                 try_strptime(t, '%Y-%m-%dT%H:%M:%S'), try_strptime(t, '%d/%m/%Y %H:%M')) AS ts
+    FROM trimmed
+)
+SELECT CASE
+         WHEN (coalesce(u, '') <> '' AND uid IS NULL) OR (coalesce(p, '') <> '' AND pid IS NULL)
+              OR (coalesce(r, '') <> '' AND rt IS NULL) THEN 'type_error'
+         WHEN coalesce(u, '') = '' OR coalesce(p, '') = '' OR coalesce(r, '') = '' THEN 'missing_value'
+         WHEN ts IS NULL THEN 'missing_time'
+         WHEN rt < 1 OR rt > 5 THEN 'rating_range'
+         ELSE 'accepted' END AS outcome,
+       uid AS user_id, pid AS product_id, rt AS rating, ts AS cmt_date, comment, processed_comment
+FROM parsed
+"""
+
+LOAD_REVIEWS_SQL = f"""
+SELECT user_id, product_id, rating, cmt_date, comment, processed_comment
+FROM ({VALIDATED_REVIEWS_SQL}) WHERE outcome = 'accepted'
+"""
+
+REVIEW_VALIDATION_REPORT_SQL = f"""
+WITH outcomes(outcome) AS (
+    VALUES ('accepted'), ('type_error'), ('missing_value'), ('missing_time'), ('rating_range')
+), counted AS (
+    SELECT outcome, count(*) AS n FROM ({VALIDATED_REVIEWS_SQL}) GROUP BY outcome
+)
+SELECT o.outcome, coalesce(c.n, 0) AS rows,
+       coalesce(c.n, 0) / (SELECT count(*) FROM review_rows) AS share
+FROM outcomes o LEFT JOIN counted c USING (outcome)
+"""
+
+REVIEW_QUALITY_REPORT_SQL = f"""
+WITH total AS (SELECT count(*) AS n FROM review_rows),
+nulls AS (
+    SELECT 'nulls' AS kind, name, count
+    FROM (SELECT count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+                 count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+                 count(*) FILTER (WHERE rating IS NULL) AS rating,
+                 count(*) FILTER (WHERE cmt_date IS NULL) AS cmt_date,
+                 count(*) FILTER (WHERE comment IS NULL) AS comment,
+                 count(*) FILTER (WHERE processed_comment IS NULL) AS processed_comment
+          FROM review_rows)
+    UNPIVOT (count FOR name IN (user_id, product_id, rating, cmt_date, comment, processed_comment))
+), accepted AS (
+    SELECT rating FROM ({VALIDATED_REVIEWS_SQL}) WHERE outcome = 'accepted'
+)
+SELECT kind, name, count, count / (SELECT n FROM total) AS share FROM nulls
+UNION ALL
+SELECT 'rating', printf('%.1f', rating), count(*), count(*) / (SELECT count(*) FROM accepted)
+FROM accepted GROUP BY rating
+"""

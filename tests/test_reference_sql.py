@@ -8,9 +8,14 @@ import duckdb
 import pandas as pd
 import pytest
 
-from petalrec.plans import monitoring
+from petalrec.plans import monitoring, reviews
+
+REVIEW_COLUMNS = ["user_id", "product_id", "rating", "cmt_date", "comment", "processed_comment"]
 
 CASES = [
+    (reviews.load_reviews, reviews.LOAD_REVIEWS_SQL, ["review_rows"], REVIEW_COLUMNS),
+    (reviews.review_validation_report, reviews.REVIEW_VALIDATION_REPORT_SQL, ["review_rows"], ["outcome"]),
+    (reviews.review_quality_report, reviews.REVIEW_QUALITY_REPORT_SQL, ["review_rows"], ["kind", "name"]),
     (monitoring.request_stats, monitoring.REQUEST_STATS_SQL, ["request_log"], ["day"]),
     (monitoring.ingest_stats, monitoring.INGEST_STATS_SQL, ["staged_events"], ["day", "interaction_type"]),
     (monitoring.run_history, monitoring.RUN_HISTORY_SQL, ["training_runs", "run_iterations"], ["run_id"]),
