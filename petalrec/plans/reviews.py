@@ -411,3 +411,39 @@ UNION ALL
 SELECT 'rating', printf('%.1f', rating), count(*), count(*) / (SELECT count(*) FROM accepted)
 FROM accepted GROUP BY rating
 """
+
+# One row per (user, product): the latest review, on a time tie the highest rating.
+# Only columns that this rule fixes are kept (on a full tie the comment may come from
+# either row).
+DEDUPED_KEYS_SQL = f"""
+SELECT user_id, product_id, rating, cmt_date
+FROM ({LOAD_REVIEWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY cmt_date DESC, rating DESC) = 1
+"""
+
+INTERACTION_LABELS_SQL = f"""
+SELECT user_id, product_id, rating,
+       CAST(rating >= 4 AS INTEGER) AS is_positive, CAST(rating <= 3 AS INTEGER) AS is_hard_negative
+FROM ({DEDUPED_KEYS_SQL})
+"""
+
+SEGMENT_USERS_SQL = f"""
+SELECT user_id, count(*) AS n, count(*) FILTER (WHERE is_positive = 1) AS n_pos,
+       count(*) >= 2 AND count(*) FILTER (WHERE is_positive = 1) >= 1 AS is_trainable_user,
+       CASE WHEN count(*) >= 2 AND count(*) FILTER (WHERE is_positive = 1) >= 1
+            THEN 'trainable' ELSE 'cold_start' END AS segment
+FROM ({INTERACTION_LABELS_SQL})
+GROUP BY user_id
+"""
+
+DENSE_IDS_SQL = f"""
+SELECT 'user' AS kind, user_id AS id, CAST(dense_rank() OVER (ORDER BY user_id) - 1 AS INTEGER) AS idx
+FROM (SELECT DISTINCT user_id FROM ({DEDUPED_KEYS_SQL}))
+UNION ALL
+SELECT 'item', product_id, CAST(dense_rank() OVER (ORDER BY product_id) - 1 AS INTEGER)
+FROM (SELECT DISTINCT product_id FROM ({DEDUPED_KEYS_SQL}))
+"""
+
+USER_HISTORIES_SQL = f"""
+SELECT user_id, product_id, cmt_date AS last_at FROM ({DEDUPED_KEYS_SQL})
+"""

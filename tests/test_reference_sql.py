@@ -16,6 +16,10 @@ CASES = [
     (reviews.load_reviews, reviews.LOAD_REVIEWS_SQL, ["review_rows"], REVIEW_COLUMNS),
     (reviews.review_validation_report, reviews.REVIEW_VALIDATION_REPORT_SQL, ["review_rows"], ["outcome"]),
     (reviews.review_quality_report, reviews.REVIEW_QUALITY_REPORT_SQL, ["review_rows"], ["kind", "name"]),
+    (reviews.interaction_labels, reviews.INTERACTION_LABELS_SQL, ["review_rows"], ["user_id", "product_id"]),
+    (reviews.segment_users, reviews.SEGMENT_USERS_SQL, ["review_rows"], ["user_id"]),
+    (reviews.dense_ids, reviews.DENSE_IDS_SQL, ["review_rows"], ["kind", "id"]),
+    (reviews.user_histories, reviews.USER_HISTORIES_SQL, ["review_rows"], ["user_id", "product_id"]),
     (monitoring.request_stats, monitoring.REQUEST_STATS_SQL, ["request_log"], ["day"]),
     (monitoring.ingest_stats, monitoring.INGEST_STATS_SQL, ["staged_events"], ["day", "interaction_type"]),
     (monitoring.run_history, monitoring.RUN_HISTORY_SQL, ["training_runs", "run_iterations"], ["run_id"]),
