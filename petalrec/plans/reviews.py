@@ -447,3 +447,16 @@ FROM (SELECT DISTINCT product_id FROM ({DEDUPED_KEYS_SQL}))
 USER_HISTORIES_SQL = f"""
 SELECT user_id, product_id, cmt_date AS last_at FROM ({DEDUPED_KEYS_SQL})
 """
+
+OUTLIER_FLAGS_SQL = f"""
+WITH d AS ({DEDUPED_KEYS_SQL}), total AS (SELECT count(*) AS n FROM d)
+SELECT 'user' AS kind, CAST(user_id AS VARCHAR) AS id, count(*) AS count,
+       count(*) / (SELECT n FROM total) AS share
+FROM d GROUP BY user_id HAVING count(*) > 500
+UNION ALL
+SELECT 'item', CAST(product_id AS VARCHAR), count(*), count(*) / (SELECT n FROM total)
+FROM d GROUP BY product_id HAVING count(*) < 3
+UNION ALL
+SELECT 'rating', CAST(rating AS VARCHAR), count(*), count(*) / (SELECT n FROM total)
+FROM d GROUP BY rating HAVING count(*) / (SELECT n FROM total) > 0.9
+"""

@@ -20,6 +20,7 @@ CASES = [
     (reviews.segment_users, reviews.SEGMENT_USERS_SQL, ["review_rows"], ["user_id"]),
     (reviews.dense_ids, reviews.DENSE_IDS_SQL, ["review_rows"], ["kind", "id"]),
     (reviews.user_histories, reviews.USER_HISTORIES_SQL, ["review_rows"], ["user_id", "product_id"]),
+    (reviews.outlier_flags, reviews.OUTLIER_FLAGS_SQL, ["review_rows"], ["kind", "id"]),
     (monitoring.request_stats, monitoring.REQUEST_STATS_SQL, ["request_log"], ["day"]),
     (monitoring.ingest_stats, monitoring.INGEST_STATS_SQL, ["staged_events"], ["day", "interaction_type"]),
     (monitoring.run_history, monitoring.RUN_HISTORY_SQL, ["training_runs", "run_iterations"], ["run_id"]),
