@@ -54,7 +54,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_from_reviews(clean: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """The same split as ``temporal_split``, from already validated reviews."""
-    return prep.leave_one_out(text.label(text.confidence(cleaning.dedup_latest(clean), as_of)))
+    return prep.leave_one_out(label_reviews(clean, as_of))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,16 @@ def prepare_from_reviews(reviews: DataFrame, as_of: str = AS_OF, validation: boo
 
     With ``validation``, each user's second-to-last positive is held out as 'val'.
     """
-    scored = text.confidence(cleaning.dedup_latest(reviews), as_of)
-    labelled = text.label(scored)
+    return prepare_from_labelled(label_reviews(reviews, as_of), validation=validation)
+
+
+def label_reviews(reviews: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Deduplicate clean reviews, score their text and confidence, and label them."""
+    return text.label(text.confidence(cleaning.dedup_latest(reviews), as_of))
+
+
+def prepare_from_labelled(labelled: DataFrame, validation: bool = False) -> DataFrame:
+    """Segment, filter items and split already labelled reviews into the training table."""
     segmented = prep.with_segments(labelled)
     filtered = prep.filter_items(segmented).drop("rounds")
     split = prep.leave_one_out(filtered, validation=validation)

@@ -40,12 +40,13 @@ class TrainingInputs:
         # Parsing the raw export is the costliest scan; it is done once and reused.
         clean = materialize(rv.clean_reviews(spark, data_dir))
         self.digest = cleaning.fingerprint(clean, ["user_id", "product_id", "rating", "cmt_date"]).first()["digest"]
-        self.rows = materialize(rv.prepare_from_reviews(clean, validation=validation))
+        labelled = materialize(rv.label_reviews(clean))
+        self.rows = materialize(rv.prepare_from_labelled(labelled, validation=validation))
         self.train = self.rows.filter(F.col("split") == "train")
         # Negative sampling works on the leave-one-out split of every deduplicated review
         # (before segmentation and item filtering), so "a user's positives" means all of
         # their training positives, not only those that survive the filters.
-        self.split = materialize(rv.split_from_reviews(clean))
+        self.split = materialize(prep.leave_one_out(labelled))
         self.split_train = self.split.filter(F.col("split") == "train")
         self.positives = materialize(prep.positive_pairs(self.split_train).select(
             "user_id", "product_id", "confidence_score"))
