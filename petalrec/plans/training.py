@@ -267,6 +267,7 @@ def bpr_factors(t: TrainingInputs, params: dict | None = None, log: list | None
         users = materialize(tr.random_factors(uids, p["rank"], p["seed"], p["init_std"]))
         items = materialize(tr.random_factors(iids, p["rank"], p["seed"] + 1, p["init_std"]))
     n_pos = t.positives.count()
+    pools = tuple(materialize(x) for x in sampling.triplet_pools(hard, t.items))
     blocks = max(spark.sparkContext.defaultParallelism, math.ceil(5 * n_pos / 500_000))
 
     def best_of(h):
@@ -277,7 +278,7 @@ def bpr_factors(t: TrainingInputs, params: dict | None = None, log: list | None
         if best is not None and epoch - best["epoch"] > p["patience"]:
             break
         lr = p["lr"] * p["lr_decay"] ** (epoch // p["decay_every"])
-        trip = sampling.sample_triplets(t.positives, hard, t.items, 5, 0.3, p["seed"], epoch)
+        trip = sampling.sample_triplets(t.positives, hard, t.items, 5, 0.3, p["seed"], epoch, pools=pools)
         trip = trip.join(weights, ["user_id", "pos_id"])
         users, items, loss = tr.bpr_epoch(trip, users, items, lr, p["reg"], blocks)
         # The written factors are the epoch's checkpoint: later steps read them back.
