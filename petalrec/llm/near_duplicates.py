@@ -187,7 +187,9 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                             F.col("low").alias("b"))
         links = materialize(small.filter("a != b").distinct())
-    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    # Every link now leads to the smallest node of its component.
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct())
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
