@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petalrec.session import materialize
+
 
 def _num_partitions(df: DataFrame, rows_per_partition: int, n_rows: int | None) -> int:
     spark = df.sparkSession
@@ -28,7 +30,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     per-partition counts is global.
     """
     parts = _num_partitions(df, rows_per_partition, n_rows)
-    ranged = df.repartitionByRange(parts, *order).withColumn("__part", F.spark_partition_id())
+    # Stored once: range bounds are sampled anew each time the partitioning is computed, and
+    # the ranks and the counts below must see the same partitions.
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("__part", F.spark_partition_id()))
     local = ranged.withColumn("__local", F.row_number().over(
         Window.partitionBy("__part").orderBy(*order)))
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -36,11 +36,11 @@ def rating_drift(old: DataFrame, new: DataFrame, alpha: float = 0.05) -> DataFra
     w = Window.orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
     cdf = per_val.withColumn("so", F.sum("co").over(w)).withColumn("sn", F.sum("cn").over(w))
     d = cdf.crossJoin(mom.select("n_old", "n_new")).agg(
-        F.max(F.abs(F.col("so") / F.col("n_old") - F.col("sn") / F.col("n_new"))).alias("d"))
+        F.max(F.abs(F.try_divide("so", "n_old") - F.try_divide("sn", "n_new"))).alias("d"))
     j = mom.crossJoin(d)
     empty = (F.col("n_old") == 0) | (F.col("n_new") == 0)
     dstat = F.when(~empty, F.col("d"))
-    lam = dstat * F.sqrt(F.col("n_old") * F.col("n_new") / (F.col("n_old") + F.col("n_new")))
+    lam = dstat * F.sqrt(F.try_divide(F.col("n_old") * F.col("n_new"), F.col("n_old") + F.col("n_new")))
     out = j.withColumn("d_stat", dstat).withColumn("p_value", F.when(~empty, ks_pvalue_col(lam)))
     return out.select(F.col("n_old").cast("bigint"), F.col("n_new").cast("bigint"), "mean_old", "mean_new",
                       "std_old", "std_new", "d_stat", "p_value",

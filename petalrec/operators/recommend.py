@@ -252,7 +252,8 @@ def normalize_scores(recs: DataFrame, mode: str = "minmax", lo: float = 0.0, hi:
     """Rescale scores to [0, 1]: fixed range, per-list min-max, or per-list clipped p01–p99."""
     s = F.col("score")
     if mode == "fixed":
-        out = recs.withColumn("norm_score", F.least(F.greatest((s - lo) / (hi - lo), F.lit(0.0)), F.lit(1.0)))
+        out = recs.withColumn("norm_score", F.when(
+            s.isNotNull(), F.least(F.greatest((s - lo) / (hi - lo), F.lit(0.0)), F.lit(1.0))))
     else:
         if mode == "minmax":
             b = recs.groupBy("user_id").agg(F.min("score").alias("__lo"), F.max("score").alias("__hi"))
@@ -372,8 +373,10 @@ def diversity_penalty(recs: DataFrame, units: DataFrame, p: float = 0.1, t: floa
 
     def max_sim(x, i):
         prev = F.slice(F.col("l"), 1, i)
-        return F.aggregate(prev, F.lit(0.0), lambda acc, y: F.greatest(acc, F.coalesce(
-            dot(x["unit"], y["unit"]), F.lit(0.0))))
+        # greatest skips nulls, so items without a vector and the empty start take no part.
+        best = F.aggregate(prev, F.lit(None).cast("double"),
+                           lambda acc, y: F.greatest(acc, dot(x["unit"], y["unit"]).cast("double")))
+        return F.coalesce(best, F.lit(0.0))
 
     with_m = lists.select("user_id", F.explode(F.transform("l", lambda x, i: F.struct(
         x["rank"].alias("old_rank"), x["product_id"].alias("product_id"), x["score"].alias("score"),

@@ -207,7 +207,7 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-_PUNCT_EDGES = r"^\p{Punct}+|\p{Punct}+$"
+_PUNCT_EDGES = r"^[\p{P}\p{Punct}]+|[\p{P}\p{Punct}]+$"
 
 
 def review_tokens(reviews: DataFrame, text_col: str = "comment") -> DataFrame:
