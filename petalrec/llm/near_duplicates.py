@@ -1,9 +1,10 @@
 """Near-duplicate groups by b-bit MinHash over word shingles.
 
 Documents with equal shingle sets form one class, so only different sets are compared.
-Band keys of the MinHash minima bring candidates together; inside a bucket the packed low
-bits of the minima estimate every similarity by bit counts, and a spanning forest of the
-most similar pairs is passed on. Those pairs are confirmed on their full sets.
+Band keys of the MinHash minima bring candidates together, and the packed low bits of the
+minima estimate their similarity by bit counts. Each class is first compared with the most
+similar hub of its buckets. Classes that share a bucket and are still apart are then compared
+with each other. Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, ROWS, BITS = 32, 4, 4
 HASHES = BANDS * ROWS
 # Estimates below this are left out; 0.75 lies over four standard errors above it.
 LEAST_ESTIMATE = 0.58
+# Shingles (8 bytes each) in one block of a group that is compared within itself.
+BLOCK_SHINGLES = 1_000_000
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,6 +74,11 @@ def pack(least: np.ndarray) -> bytes:
                     for b in range(BITS))
 
 
+def signatures(packed: pd.Series) -> np.ndarray:
+    """One row of 64-bit numbers per packed signature."""
+    return np.frombuffer(b"".join(packed), dtype=np.uint64).reshape(len(packed), HASHES * BITS // 64)
+
+
 def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Similarity of packed signatures, corrected for minima that agree by chance."""
     planes = (many ^ one).reshape(len(many), BITS, -1)
@@ -79,23 +87,6 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return ((HASHES - differ) / HASHES - chance) / (1 - chance)
 
 
-def forest(packed: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of a maximum spanning forest over the estimates of one bucket."""
-    n = len(packed)
-    best, source = np.full(n, -1.0), np.zeros(n, dtype=np.int64)
-    open_ = np.ones(n, dtype=bool)
-    pairs, at = [], 0
-    for _ in range(n - 1):
-        open_[at] = False
-        value = estimate(packed[at], packed)
-        better = open_ & (value > best)
-        best[better], source[better] = value[better], at
-        at = int(np.where(open_, best, -2.0).argmax())
-        if best[at] >= LEAST_ESTIMATE:
-            pairs.append((int(source[at]), at))
-    return pairs
-
-
 def sign(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets), packed, bands."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,32 +110,93 @@ def sign(docs: DataFrame) -> DataFrame:
                     "doc_id long, n_shingles long, set_key binary, packed binary, bands array<long>")
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of class representatives that a bucket's forest links, each once.
+def stars(classes: DataFrame) -> DataFrame:
+    """Every class of a shared bucket beside the bucket's hub, its smallest node.
 
-    A task reads its buckets in order and holds one at a time: 72 bytes per distinct set.
+    Columns hub, node, n_shingles, packed and similar (estimate to the hub), each pair of hub
+    and node once. Two classes that share a bucket are both listed under its hub, so a bucket
+    costs one row per member and not one per pair.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            last = rows["band"].iloc[-1] if len(rows) else None
-            held = rows[rows["band"] == last]
-            yield link(rows[rows["band"] != last])
-        if held is not None:
-            yield link(held)
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[rows["band"].duplicated(keep=False)]
-        band, ids = rows["band"].to_numpy(), rows["node"].to_numpy()
-        packed = np.frombuffer(b"".join(rows["packed"]), dtype=np.uint64).reshape(len(rows), HASHES * BITS // 64)
-        cuts = np.flatnonzero(np.r_[True, band[1:] != band[:-1], True]) if len(rows) else [0]
-        pairs = {(min(a, b), max(a, b)) for start, end in zip(cuts, cuts[1:])
-                 for i, j in forest(packed[start:end]) for a, b in [(ids[start + i], ids[start + j])] if a != b}
-        return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
-
-    members = classes.select("node", "packed", F.explode("bands").alias("band"))
-    return map_rows(members.repartition("band").sortWithinPartitions("band", "node"), run, "a long, b long").distinct()
+            yield batch.assign(similar=estimate(signatures(batch["hub_packed"]), signatures(batch["packed"]))).drop(
+                columns="hub_packed")
+
+    members = classes.select("node", "n_shingles", "packed", F.explode("bands").alias("band"))
+    hubs = (members.groupBy("band").agg(F.min(F.struct("node", "packed")).alias("hub"), F.count(F.lit(1)).alias("n"))
+            .filter("n > 1").select("band", F.col("hub.node").alias("hub"), F.col("hub.packed").alias("hub_packed")))
+    pairs = members.join(hubs, "band").drop("band").dropDuplicates(["hub", "node"])
+    return map_rows(pairs.select("hub", "node", "n_shingles", "packed", "hub_packed"), run,
+                    "hub long, node long, n_shingles long, packed binary, similar double")
+
+
+def link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between the parts into which the classes under one hub still fall.
+
+    ``members`` has the columns of ``stars`` and component. Hubs whose classes hang together
+    already are left out. The others' classes are dealt into blocks of BLOCK_SHINGLES, and each
+    pair of blocks is one group: its size is bounded, and every pair of classes meets in one.
+    """
+    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(join_parts(rows), columns=["a", "b"], dtype="int64")
+
+    split = (members.groupBy("hub").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("hub") != F.col("node"), F.col("similar"))).alias("best"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .filter((F.col("low") < F.col("high")) & ((F.col("n") > 2) | (F.col("best") >= LEAST_ESTIMATE))))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (members.join(split.select("hub", "blocks"), "hub").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("hub", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                     "block", "node", "component", "packed"))
+    dealt = materialize(dealt)
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(dealt.select("node").distinct(), "node", "left_semi")
+    sets = map_rows(texts.dropDuplicates(["node"]), sets_of, "node long, shingles binary")
+    return dealt.join(sets, "node").groupBy("hub", "one", "two").applyInPandas(run, "a long, b long")
+
+
+def join_parts(rows: pd.DataFrame) -> list[tuple[int, int]]:
+    """Links that join different components of one group, compared on full sets.
+
+    Estimates choose what is compared. Once two components are joined, no further pair of them
+    is tried, so a group yields fewer links than it has components.
+    """
+    nodes, block = rows["node"].to_numpy(), rows["block"].to_numpy()
+    across = rows["one"].iloc[0] != rows["two"].iloc[0]
+    packed = signatures(rows["packed"])
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    coded = np.split(codes, np.cumsum(sizes)[:-1])
+    _, part = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    marked = np.zeros(len(codes), dtype=bool)
+    links = []
+    # Of two components at least one is not the largest, so only those are taken as probes.
+    for x in np.flatnonzero(part != np.bincount(part).argmax()):
+        near = estimate(packed[x], packed)
+        open_ = near >= LEAST_ESTIMATE
+        if across:
+            open_ &= block != block[x]
+        open_ &= 100 * np.minimum(sizes, sizes[x]) >= PERCENT * np.maximum(sizes, sizes[x])
+        left = np.flatnonzero(open_ & (part != part[x]))
+        left = left[np.argsort(-near[left], kind="stable")]
+        marked[coded[x]] = True
+        while len(left):
+            some, left = left[:64], left[64:]
+            starts = np.cumsum(sizes[some]) - sizes[some]
+            both = np.add.reduceat(marked[np.concatenate([coded[y] for y in some])], starts, dtype=np.int64)
+            for y in some[100 * both >= PERCENT * (sizes[some] + sizes[x] - both)]:
+                if part[y] != part[x]:
+                    links.append((int(nodes[x]), int(nodes[y])))
+                    part[part == part[y]] = part[x]
+            left = left[part[left] != part[x]]
+        marked[coded[x]] = False
+    return links
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -202,12 +254,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = materialize(sign(docs))
     classes = materialize(signed.groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("packed").alias("packed"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
+        F.first("packed").alias("packed"), F.first("bands").alias("bands"))
         .filter("node is not null"))
-    pairs = materialize(candidates(classes.filter("packed is not null")))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    members = materialize(stars(classes.filter("packed is not null")))
+    nearest = (members.filter((F.col("hub") != F.col("node")) & (F.col("similar") >= LEAST_ESTIMATE))
+               .groupBy(F.col("node").alias("b")).agg(F.max_by("hub", F.struct("similar", "hub")).alias("a")))
+    wanted = nearest.select(F.col("a").alias("node")).union(nearest.select("b")).distinct()
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    found = components(confirm(pairs, texts))
+    joined = components(confirm(nearest, texts))
+    apart = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    found = components(joined.toDF("a", "b").union(link_rest(apart, docs)))
     labelled = classes.select("set_key", "node").join(found, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_key").join(labelled, "set_key", "left").select(

@@ -48,6 +48,16 @@ def test_near_duplicate_groups(spark):
     assert not got[None].kept
 
 
+def test_a_chain_of_copies_in_small_blocks(spark, monkeypatch):
+    # Each text differs from the next by one word more, so the ends are linked only through the middle.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    texts = [" ".join([f"new{k}" for k in range(0, 8 * i)] + WORDS[8 * i:200]) for i in range(12)]
+    sets = [set(near_duplicates.shingle_set(t).tolist()) for t in texts]
+    assert len(sets[0] & sets[11]) / len(sets[0] | sets[11]) < 0.5
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(12)] == [0] * 12
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in near_duplicates.components(links).collect()}
