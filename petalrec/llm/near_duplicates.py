@@ -9,7 +9,6 @@ with each other. Every link is confirmed on full sets.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 from petalrec.llm.common import map_rows, read_documents
 from petalrec.session import materialize
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = {c: c + 32 for c in range(65, 91)}
 SHINGLE, PERCENT = 5, 75
 # 32 bands of 4 minima miss a pair at similarity 0.75 about five times in a million.
 BANDS, ROWS, BITS = 32, 4, 4
@@ -31,7 +28,7 @@ HASHES = BANDS * ROWS
 # Estimates below this are left out; 0.75 lies over four standard errors above it.
 LEAST_ESTIMATE = 0.58
 # Shingles (8 bytes each) in one block of a group that is compared within itself.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 3_000_000
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,13 +36,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=1 << 18)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
+def _word_hash(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a whole text."""
-    words = WORD.findall((text or "").translate(LOWER))
+    # On bytes, lower() changes A-Z only and split() cuts at ASCII white space only.
+    words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
     codes = np.fromiter(map(_word_hash, words), dtype=np.uint64, count=len(words))
@@ -141,6 +139,9 @@ def link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
 
+    def pick(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[has_partner(rows)]
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(join_parts(rows), columns=["a", "b"], dtype="int64")
 
@@ -154,12 +155,25 @@ def link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("hub", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
                      "block", "node", "component", "packed"))
-    dealt = materialize(dealt)
+    # Signatures are small, so they go first; only classes with a likely partner bring their sets.
+    dealt = materialize(dealt.groupBy("hub", "one", "two").applyInPandas(pick, dealt.schema))
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(dealt.select("node").distinct(), "node", "left_semi")
     sets = map_rows(texts.dropDuplicates(["node"]), sets_of, "node long, shingles binary")
     return dealt.join(sets, "node").groupBy("hub", "one", "two").applyInPandas(run, "a long, b long")
 
 
+def has_partner(rows: pd.DataFrame) -> np.ndarray:
+    """Which classes of a group have an estimate high enough to one of another component."""
+    packed = signatures(rows["packed"])
+    _, part = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    found = np.zeros(len(rows), dtype=bool)
+    for x in np.flatnonzero(part != np.bincount(part).argmax()):
+        near = (part != part[x]) & (estimate(packed[x], packed) >= LEAST_ESTIMATE)
+        found |= near
+        found[x] |= near.any()
+    return found
+
+
 def join_parts(rows: pd.DataFrame) -> list[tuple[int, int]]:
     """Links that join different components of one group, compared on full sets.
 
