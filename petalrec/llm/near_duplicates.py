@@ -35,18 +35,13 @@ _FACTORS = _RNG.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + n
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1 << 18)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a whole text."""
     # On bytes, lower() changes A-Z only and split() cuts at ASCII white space only.
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    codes = np.fromiter(map(_word_hash, words), dtype=np.uint64, count=len(words))
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     width = min(SHINGLE, len(words))
     code = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for k in range(width):
