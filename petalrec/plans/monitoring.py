@@ -93,10 +93,10 @@ def health_windows(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    size: str = "1 minute") -> DataFrame:
     """Run the request-log stream to the end of the available data and return its windows."""
     out = out_dir or work_dir(spark, "health_windows")
-    q = health.run_health_stream(read_stream(spark, data_dir, "request_log"), f"{out}/windows",
+    q = health.run_health_stream(read_stream(spark, data_dir, "request_log"), out,
                                  f"{out}/checkpoint", size)
     q.awaitTermination()
-    return health.read_health(spark, f"{out}/windows")
+    return health.read_health(spark, out)
 
 
 def service_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

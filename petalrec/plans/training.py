@@ -225,6 +225,7 @@ def warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
 # BPR
 
 def _val_recall(users: DataFrame, items: DataFrame, seen: DataFrame, truth: DataFrame, k: int = 10) -> float:
+    users = users.join(truth.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
     lists = rc.top_k(users.withColumnRenamed("id", "user_id"), items.withColumnRenamed("id", "product_id"),
                      seen, k)
     per_user = ev.evaluate(lists, truth, (k,))
@@ -232,6 +233,16 @@ def _val_recall(users: DataFrame, items: DataFrame, seen: DataFrame, truth: Data
     return float(v or 0.0)
 
 
+def bpr_weights(t: TrainingInputs) -> DataFrame:
+    """Weights of the positives that BPR may learn from: those of the prepared train rows.
+
+    The wider set of positives only keeps a user's products from being drawn as negatives.
+    """
+    learned = t.train.select("user_id", "product_id").distinct()
+    return t.positives.join(learned, ["user_id", "product_id"], "left_semi").select(
+        "user_id", F.col("product_id").alias("pos_id"), tr.bpr_weight(F.col("confidence_score")).alias("w"))
+
+
 def bpr_factors(t: TrainingInputs, params: dict | None = None, log: list | None = None) -> DataFrame:
     """BPR with per-epoch triplets, step decay and early stopping on validation recall@10.
 
@@ -249,8 +260,7 @@ def bpr_factors(t: TrainingInputs, params: dict | None = None, log: list | None
             log.extend(r.asDict() for r in spark.read.parquet(f"{state}/epochs").orderBy("epoch").collect())
         return done
     hard = t.hard()
-    weights = t.positives.select("user_id", F.col("product_id").alias("pos_id"),
-                                 tr.bpr_weight(F.col("confidence_score")).alias("w"))
+    weights = materialize(bpr_weights(t))
     seen, val = t.seen(), t.truth("val")
     uids = t.train.select(F.col("user_id").alias("id")).distinct()
     iids = t.items.select(F.col("product_id").alias("id")).distinct()
@@ -268,7 +278,8 @@ def bpr_factors(t: TrainingInputs, params: dict | None = None, log: list | None
         items = materialize(tr.random_factors(iids, p["rank"], p["seed"] + 1, p["init_std"]))
     n_pos = t.positives.count()
     pools = tuple(materialize(x) for x in sampling.triplet_pools(hard, t.items))
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(5 * n_pos / 500_000))
+    # Set by the data alone, so a larger cluster trains the same model.
+    blocks = max(1, math.ceil(5 * n_pos / 500_000))
 
     def best_of(h):
         return max(h, key=lambda r: (r["validation_recall"], -r["epoch"])) if h else None

@@ -1,12 +1,10 @@
 """Service health windows over the request log as a Structured Streaming job.
 
-Event-time tumbling (or sliding) windows with a watermark: rows that arrive out
-of timestamp order within the watermark delay are counted in their own window,
-and a window's state is dropped once the watermark passes it, so state stays
-bounded by the delay. Each micro-batch writes the windows it updated under
-``batch_id=N`` (update mode), overwriting that folder, so a replayed batch after
-a restart changes nothing; the reader keeps each window's latest version. Update
-mode also emits the windows still open when a bounded run ends.
+Each micro-batch stores its requests by day and computes anew the windows that they fall
+into, from everything stored for those days. A request therefore counts in its own window
+however late it arrives, and the stream itself keeps no state. Both outputs of a batch lie
+under ``batch_id=N`` and are overwritten when a restart replays it, so nothing is counted
+twice; the reader keeps each window's latest version.
 """
 
 from __future__ import annotations
@@ -14,35 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalrec.operators.monitoring import finish_health, health_aggregates
-
-
-def health_stream(requests: DataFrame, size: str = "1 minute", slide: str | None = None,
-                  delay: str = "10 minutes") -> DataFrame:
-    """The streaming aggregation: per window, requests, mean latency, rates and exact quantiles."""
-    win = F.window("timestamp", size, slide) if slide else F.window("timestamp", size)
-    g = (requests.withWatermark("timestamp", delay)
-         .groupBy(win.alias("w")).agg(*health_aggregates()))
-    return finish_health(g)
+from petalrec.operators.monitoring import window_metrics
 
 
 def run_health_stream(requests: DataFrame, out_dir: str, checkpoint_dir: str, size: str = "1 minute",
-                      slide: str | None = None, delay: str = "10 minutes", available_now: bool = True):
-    """Start the health stream into per-batch Parquet folders under ``out_dir``; returns the query."""
+                      slide: str | None = None, available_now: bool = True):
+    """Start the health stream; it writes ``requests`` and ``windows`` under ``out_dir``."""
+    window = F.window("timestamp", size, slide) if slide else F.window("timestamp", size)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    w = (health_stream(requests, size, slide, delay).writeStream.outputMode("update")
-         .foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+        spark = batch.sparkSession
+        (batch.select("timestamp", "latency_ms", "fallback", "error", F.to_date("timestamp").alias("day"))
+         .filter("timestamp is not null")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/requests/batch_id={batch_id}"))
+        touched = batch.select(window.alias("w")).select("w.start", "w.end").distinct()
+        days = touched.select(F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")).distinct()
+        schema = "timestamp timestamp, latency_ms double, fallback boolean, error string, batch_id long, day date"
+        stored = (spark.read.schema(schema).parquet(f"{out_dir}/requests").filter(F.col("batch_id") <= batch_id)
+                  .join(days, "day", "left_semi"))
+        (window_metrics(stored, size, slide)
+         .join(touched.select(F.col("start").alias("window_start")), "window_start", "left_semi")
+         .write.mode("overwrite").parquet(f"{out_dir}/windows/batch_id={batch_id}"))
+
+    stream = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+        stream = stream.trigger(availableNow=True)
+    return stream.start()
 
 
 def read_health(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each window's latest version across the batches that updated it."""
-    rows = spark.read.parquet(out_dir)
+    rows = spark.read.parquet(f"{out_dir}/windows")
     cols = [c for c in rows.columns if c not in ("window_start", "batch_id")]
     best = F.max_by(F.struct(*cols), "batch_id").alias("b")
     return rows.groupBy("window_start").agg(best).select("window_start", *[f"b.{c}" for c in cols])
