@@ -7,6 +7,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from petalrec.llm import (bpe, chat, decontaminate, fertility, licenses, near_duplicates, personal_data,
@@ -99,6 +100,20 @@ def test_quality_counts(spark):
     assert all(r.base_failed and not r.kept for r in got.values())
 
 
+def test_learnt_bands_on_held_out_labels(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    table = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id", "left_semi")
+    paths = fertility.default_vocabulary(), fertility.default_ranks()
+    bands = fertility.learn_bands(table, labels.filter("doc_id % 2 = 0"), *paths)
+    assert bands.keys() == {"de", "en", "es", "fr"}
+    judged = fertility.score_quality(table.filter("doc_id % 2 = 1"), *paths, bands).filter("not base_failed")
+    share = {r.quality: (r.n, r.kept) for r in judged.join(labels, "doc_id").groupBy("quality").agg(
+        F.count("*").alias("n"), F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[0][0] > 100 and share[0][1] < 0.02
+    assert share[1][0] > 1000 and share[1][1] > 0.99
+
+
 def test_token_records_round_trip(spark, tmp_path):
     texts = ["Some text here", "more <|endoftext|>"]
     manifest = token_records.write_records(docs(spark, texts), token_records.default_vocabulary(), str(tmp_path))
