@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,29 @@ def test_licence_templates():
     assert licenses.scan_text(None)["n_words"] == 0
 
 
+def test_short_licence_notices():
+    found = lambda text: {m for m, _, _ in licenses.scan_text(text)["spans"]}
+    assert found("Licensed under CC BY-NC 4.0.") == {"cc-by-nc"}
+    assert found("a Creative Commons Attribution-ShareAlike 3.0 Unported License") == {"cc-by-sa"}
+    assert found("Some text.\nAll rights reserved.") == {"all-rights-reserved"}
+    assert found("This work is licensed under the GNU General Public License, version 3.") == {"gpl-notice"}
+    assert found("under the terms of the GNU Lesser General Public License") == {"lgpl-notice"}
+    assert not found("Sent in cc by mail")
+
+
+def test_licence_texts_need_all_conditions():
+    found = lambda text: {m for m, _, _ in licenses.scan_text(text)["spans"]}
+    fill = lambda text: re.sub(r"\[\[.*?\]\]", "", text.replace("{{12}}", "the authors").replace("{{20}}", "the owner"))
+    names = "Neither the name of the owner nor the names of its contributors may be used to endorse or promote " \
+            "products derived from this software without specific prior written permission. "
+    head, tail = fill(licenses.BSD_HEAD.replace("[[<< 1 | a | i >>]]", "1.")), fill(licenses.BSD_TAIL)
+    assert found(head + tail) == {"bsd-2-clause-text"}
+    assert found(head + "3. " + names + tail) == {"bsd-3-clause-text"}
+    assert not found(head + "3. Redistributions must be free of charge. " + tail) and not found(head)
+    assert not found("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                     "associated documentation files, to deal in the Software without restriction.")
+
+
 def test_licence_rows(spark):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs(spark, ["MIT License, mit license"])).collect()}
     assert (got[0].n_base, got[0].first_word, got[0].last_word, got[0].base_labels) == (2, 0, 2, "mit")
