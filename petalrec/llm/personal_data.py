@@ -1,9 +1,9 @@
 """Personal data: fixed formats, and identifiers found by bootstrapped context patterns.
 
-Formats (email, ip, card, phone) are matched directly. For the rest, identifiers that are
-certain by their form seed a graph of lexical patterns (the label and marks before a value,
-such as ``token = "``) and the values seen behind them. Scores pass between patterns and
-values over the whole corpus; patterns that end up trusted reveal values of any form.
+Formats (email, ip, card, phone) are matched directly. They and long hex digests seed a
+graph of lexical patterns (the label and marks before a value, such as ``token = "``, or the
+words before and after it) and the values seen there. Scores pass between patterns and
+values over the whole corpus; patterns that end up trusted reveal values of other forms.
 """
 
 from __future__ import annotations
@@ -26,11 +26,18 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# A labelled value: a word, marks with at least one of : = #, then six or more characters.
-LEAD = re.compile(r"(?<!\w)(\w{2,30})([ \"']{0,3}[:=#][ :=#\"']{0,4})([A-Za-z0-9_.+/-]{6,})")
+# A value is a number in groups or a word of at least six characters. Behind a label, a word and
+# marks with at least one of : = #, it may have any form; elsewhere it has a digit.
+NUMBER = r"\(?[0-9][0-9 ()/-]{4,}[0-9](?!\w)"
+LEAD = re.compile(r"(?<!\w)\w{2,30}[ \"']{0,3}[:=#][ :=#\"']{0,4}(" + NUMBER + r"|[A-Za-z0-9_.+/-]{6,})")
+VALUE = re.compile(r"(?<![\w.+/(-])(?:" + NUMBER + r"|(?=[A-Za-z_.+/-]{0,40}[0-9])[A-Za-z0-9_.+/-]{6,})")
+LABEL = re.compile(r"(?<!\w)(\w{2,30})([ \"']{0,3}[:=#][ :=#\"']{0,4})$")
+BEFORE = re.compile(r"(?<!\w)(\w{1,30})\W{1,3}(\w{1,30})\W{1,3}$")
+AFTER = re.compile(r"\W{1,3}(\w{1,30})\W{1,3}(\w{1,30})(?!\w)")
 SEED = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}")
-# Passes over the graph, and what a pattern needs to be trusted.
-PASSES, LEAST_SCORE, LEAST_SEEDS = 3, 0.8, 5
+# Passes over the graph, and the share of a pattern's values that must be of one kind, as the
+# lower end of the 95 % interval (Wilson), so that a few values alone prove little.
+PASSES, LEAST_SHARE, Z = 3, 0.5, 1.96
 
 
 def _luhn(digits: str) -> bool:
@@ -63,6 +70,37 @@ def format_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def contexts(text: str, start: int, end: int) -> tuple[list[str], bool]:
+    """Patterns around a value, and whether a label stands before it."""
+    before = text[max(0, start - 70):start]
+    label = LABEL.search(before)
+    if label:
+        found = [label[1].lower() + " " + re.sub(r"\s", "", label[2])]
+    else:
+        words = BEFORE.search(before)
+        found = [f"{words[1]} {words[2]} _".lower()] if words else []
+    words = AFTER.match(text, end)
+    return found + ([f"_ {words[1]} {words[2]}".lower()] if words else []), label is not None
+
+
+def find_leads(text: str, formats: list[tuple[str, int, int]]) -> list[dict]:
+    """Every value with each of its patterns; ``kind`` is null where the form does not tell it."""
+    taken = sorted((a, b) for _, a, b in formats)
+    values, k, reached = [(kind, a, b) for kind, a, b in formats], 0, 0
+    for a, b in sorted({m.span(1) for m in LEAD.finditer(text)} | {m.span() for m in VALUE.finditer(text)}):
+        while k < len(taken) and taken[k][0] < b:
+            reached, k = max(reached, taken[k][1]), k + 1
+        if reached <= a:
+            values.append(("secret" if SEED.fullmatch(text, a, b) else None, a, b))
+            reached = b
+    leads = []
+    for kind, a, b in values:
+        patterns, labelled = contexts(text, a, b)
+        leads += [{"pattern": p, "value": text[a:b], "kind": kind, "sure": kind == "secret" and labelled,
+                   "start": a, "end": b} for p in patterns]
+    return leads
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Format spans and labelled values of every text, without the text itself."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,16 +110,12 @@ def scan(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 found = format_spans(text)
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-                leads.append([
-                    {"pattern": m[1].lower() + " " + re.sub(r"\s", "", m[2]), "value": m[3],
-                     "seed": SEED.fullmatch(m[3]) is not None, "start": m.start(3), "end": m.end(3)}
-                    for m in LEAD.finditer(text)
-                    if not any(a < m.end(3) and m.start(3) < b for _, a, b in found)])
+                leads.append(find_leads(text, found))
             yield batch[["doc_id", "key", "check"]].astype({"doc_id": "Int64"}).assign(spans=spans, leads=leads)
 
     keyed = docs.select("doc_id", "text", *row_key())
     return map_rows(keyed, run, "doc_id long, key long, check int, spans array<struct<kind:string,start:int,end:int>>, "
-                                "leads array<struct<pattern:string,value:string,seed:boolean,start:int,end:int>>")
+                                "leads array<struct<pattern:string,value:string,kind:string,sure:boolean,start:int,end:int>>")
 
 
 def row_key() -> list:
@@ -90,17 +124,21 @@ def row_key() -> list:
 
 
 def trusted_patterns(leads: DataFrame) -> DataFrame:
-    """Patterns whose values score high, from columns pattern, value and seed."""
-    edges = materialize(leads.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
-    values = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    """Patterns whose values are mostly of one kind, from columns pattern, value and kind."""
+    edges = materialize(leads.groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
+    totals = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n")))
+    seeds = edges.filter("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    values = seeds
     for step in range(PASSES):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(
-            F.avg("score").alias("trust"), F.sum(F.col("seed").cast("long")).alias("seeds"))
+        share, n = F.col("good") / F.col("n"), F.col("n")
+        bound = (share + Z * Z / (2 * n) - Z * F.sqrt(share * (1 - share) / n + Z * Z / (4 * n * n))) / (1 + Z * Z / n)
+        patterns = (edges.join(values, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("good"))
+                    .join(totals, "pattern").select("pattern", "kind", bound.alias("trust")))
         if step < PASSES - 1:
             # A value is as sure as its best pattern; seeds stay certain.
-            values = materialize(edges.join(patterns, "pattern").groupBy("value").agg(
-                F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score")))
-    return patterns.filter((F.col("trust") >= LEAST_SCORE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
+            values = materialize(seeds.unionByName(edges.filter("seed is null").join(patterns, "pattern").groupBy("value", "kind")
+                                                   .agg(F.max("trust").alias("score"))))
+    return patterns.filter(F.col("trust") >= LEAST_SHARE).select("pattern").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -111,7 +149,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     scanned = materialize(scan(docs))
     leads = scanned.select("key", "check", F.inline("leads"))
-    more = (leads.join(trusted_patterns(leads), "pattern").groupBy("key", "check")
+    trusted = trusted_patterns(leads).withColumn("trusted", F.lit(True))
+    more = (leads.filter(F.col("kind").isNull() | (F.col("kind") == "secret")).join(trusted, "pattern", "left")
+            .filter("sure or trusted").groupBy("key", "check")
             .agg(F.sort_array(F.collect_set(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("more")))
     return scanned.join(more, ["key", "check"], "left").select(
         "doc_id", "key", "check", F.when(F.col("more").isNull(), F.col("spans"))

@@ -181,6 +181,14 @@ def test_context_patterns_find_new_values(spark):
     assert got[9] == 'the token = "[context]" ends' and got[10] == texts[10] and got[11] is None
 
 
+def test_formats_and_prose_reveal_other_forms(spark):
+    # Made-up numbers and secrets.
+    texts = [f"phone: +49 171 55500{i:02d} today" for i in range(12)] + [f"please call me on +49 30 55500{i:02d}." for i in range(12)]
+    texts += ["phone: 0171 2345678", "please call me on 0171 2345678.", "built in 0171 2345678 parts", f"rare = {'0a' * 20}"]
+    got = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(24, 28)] == ["phone: [context]", "please call me on [context].", texts[26], "rare = [context]"]
+
+
 def test_events_fold_to_final_messages(spark):
     # Made-up chat events.
     events = [(1, 1, 1, "message", "user", "hi <|im_end|>\\"), (1, 2, 2, "message", "assistant", "old"),
