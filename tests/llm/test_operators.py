@@ -147,6 +147,23 @@ def test_token_records_round_trip(spark, tmp_path):
     assert bytes(rows[-2].ids) == (1).to_bytes(4, "little")
 
 
+def test_records_match_the_library_and_shuffle(spark, tmp_path):
+    texts = ["It's  a TEST\t42\u2003x", "a \u0301b <|endoftext|> c\x1cd\x85e", "e\u0301 É\nʼn İ ΑΣ ς\r\n", "中文 🙂🙂 ''s", "\0 a\0 \0\0b \0"]
+    reference = Tokenizer.from_file(token_records.default_vocabulary())
+    table = docs(spark, texts)
+    manifest = token_records.write_records(table, token_records.default_vocabulary(), str(tmp_path))
+    want = sorted((str(r.doc_id), b"".join(i.to_bytes(4, "little") for i in
+                  [*reference.encode(r.text or "", add_special_tokens=False).ids, 1])) for r in table.collect())
+    orders = []
+    for seed in (1, 2):
+        rows = token_records.read_shuffled(manifest, seed).collect()
+        assert sorted((str(r.doc_id), bytes(r.ids)) for r in rows) == want
+        assert [r.place for r in rows] == sorted(r.place for r in rows)
+        orders.append([r.doc_id for r in rows])
+    assert orders[0] != orders[1]
+    assert sorted((str(r.doc_id), bytes(r.ids)) for r in token_records.read_records(manifest).collect()) == want
+
+
 def test_damaged_record_is_refused():
     record = bytearray(token_records.frame(b"payload"))
     assert token_records.read_frame(io.BytesIO(record)) == b"payload"
