@@ -10,7 +10,6 @@ with each other. Every link is confirmed on full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,11 @@ BANDS, ROWS, BITS = 32, 4, 4
 HASHES = BANDS * ROWS
 # Estimates below this are left out; 0.75 lies over four standard errors above it.
 LEAST_ESTIMATE = 0.58
-# Shingles (8 bytes each) in one block of a group that is compared within itself.
-BLOCK_SHINGLES = 3_000_000
+# Shingles (8 bytes each) in one block of a group that is compared within itself; a short text
+# counts as SHORT_TEXT of them.
+BLOCK_SHINGLES, SHORT_TEXT = 3_000_000, 300
+# Texts that are compared with one copy of their hub's text.
+PARTNERS = 500
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,11 +117,14 @@ def stars(classes: DataFrame) -> DataFrame:
             yield batch.assign(similar=estimate(signatures(batch["hub_packed"]), signatures(batch["packed"]))).drop(
                 columns="hub_packed")
 
-    members = classes.select("node", "n_shingles", "packed", F.explode("bands").alias("band"))
-    hubs = (members.groupBy("band").agg(F.min(F.struct("node", "packed")).alias("hub"), F.count(F.lit(1)).alias("n"))
-            .filter("n > 1").select("band", F.col("hub.node").alias("hub"), F.col("hub.packed").alias("hub_packed")))
-    pairs = members.join(hubs, "band").drop("band").dropDuplicates(["hub", "node"])
-    return map_rows(pairs.select("hub", "node", "n_shingles", "packed", "hub_packed"), run,
+    members = classes.select("node", F.explode("bands").alias("band"))
+    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Only numbers travel here. The merge keeps the plan the same at every size.
+    pairs = members.join(hubs.select("band", "hub").hint("merge"), "band").select("hub", "node").distinct()
+    signed = classes.select("node", "n_shingles", "packed")
+    both = pairs.join(signed.hint("merge"), "node").join(
+        signed.select(F.col("node").alias("hub"), F.col("packed").alias("hub_packed")).hint("merge"), "hub")
+    return map_rows(both.select("hub", "node", "n_shingles", "packed", "hub_packed"), run,
                     "hub long, node long, n_shingles long, packed binary, similar double")
 
 
@@ -143,18 +148,25 @@ def link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
     split = (members.groupBy("hub").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
         F.max(F.when(F.col("hub") != F.col("node"), F.col("similar"))).alias("best"),
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.sum(F.greatest("n_shingles", F.lit(SHORT_TEXT))) / BLOCK_SHINGLES).cast("int").alias("blocks"))
         .filter((F.col("low") < F.col("high")) & ((F.col("n") > 2) | (F.col("best") >= LEAST_ESTIMATE))))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (members.join(split.select("hub", "blocks"), "hub").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("hub", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
                      "block", "node", "component", "packed"))
+    # Without this, all groups of a hub would be dealt to the task that holds the hub.
+    group = ["hub", "one", "two"]
     # Signatures are small, so they go first; only classes with a likely partner bring their sets.
-    dealt = materialize(dealt.groupBy("hub", "one", "two").applyInPandas(pick, dealt.schema))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(dealt.select("node").distinct(), "node", "left_semi")
-    sets = map_rows(texts.dropDuplicates(["node"]), sets_of, "node long, shingles binary")
-    return dealt.join(sets, "node").groupBy("hub", "one", "two").applyInPandas(run, "a long, b long")
+    dealt = materialize(dealt.repartition(*group).groupBy(*group).applyInPandas(pick, dealt.schema))
+    sets = map_rows(one_text(docs, dealt.select("node")), sets_of, "node long, shingles binary")
+    return dealt.join(sets, "node").repartition(*group).groupBy(*group).applyInPandas(run, "a long, b long")
+
+
+def one_text(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text of the given nodes, each once."""
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes.distinct(), "node", "left_semi")
+    return texts.groupBy("node").agg(F.min("text").alias("text"))
 
 
 def has_partner(rows: pd.DataFrame) -> np.ndarray:
@@ -209,20 +221,32 @@ def join_parts(rows: pd.DataFrame) -> list[tuple[int, int]]:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough; ``texts`` has node and text."""
+    """The pairs (a, b) whose full shingle sets are similar enough; ``texts`` has node and text.
+
+    Every ``b`` occurs once. Those with the same ``a`` are dealt into parts of about PARTNERS,
+    and the text of ``a`` is sent once to each part, ahead of the others.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = lru_cache(maxsize=64)(shingle_set)
+        first = np.empty(0, dtype=np.uint64)
         for batch in batches:
-            keep = []
-            for one, two in zip(batch["text_a"], batch["text_b"]):
-                x, y = known(one), known(two)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            keep = np.zeros(len(batch), dtype=bool)
+            for i, (b, text) in enumerate(zip(batch["b"], batch["text"])):
+                found = shingle_set(text)
+                if pd.isna(b):
+                    first = found
+                    continue
+                both = len(np.intersect1d(first, found, assume_unique=True))
+                keep[i] = both > 0 and 100 * both >= PERCENT * (len(first) + len(found) - both)
+            yield batch.loc[keep, ["a", "b"]].astype("int64")
 
-    joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-              .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    return map_rows(joined.select("a", "b", "text_a", "text_b"), run, "a long, b long")
+    sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / PARTNERS).alias("parts"))
+    others = (pairs.join(sizes, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
+              .withColumn("node", F.col("b")).select("node", "a", "b", "part"))
+    firsts = sizes.select(F.col("a").alias("node"), "a", F.lit(None).cast("long").alias("b"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    placed = (texts.join(others.unionByName(firsts), "node").select("a", "b", "part", "text")
+              .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()))
+    return map_rows(placed, run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -269,9 +293,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     members = materialize(stars(classes.filter("packed is not null")))
     nearest = (members.filter((F.col("hub") != F.col("node")) & (F.col("similar") >= LEAST_ESTIMATE))
                .groupBy(F.col("node").alias("b")).agg(F.max_by("hub", F.struct("similar", "hub")).alias("a")))
-    wanted = nearest.select(F.col("a").alias("node")).union(nearest.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    joined = components(confirm(nearest, texts))
+    nearest = materialize(nearest)
+    joined = components(confirm(nearest, one_text(docs, nearest.select(F.explode(F.array("a", "b")).alias("node")))))
     apart = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = components(joined.toDF("a", "b").union(link_rest(apart, docs)))
     labelled = classes.select("set_key", "node").join(found, "node", "left").select(
