@@ -10,11 +10,10 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,8 @@ from petalrec.llm.common import map_rows, read_documents
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Pieces remembered between batches; dropping them only costs time.
-CACHE_PIECES = 500_000
+# Pieces that a task remembers between batches; dropping them only costs time.
+CACHE_PIECES = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -51,10 +50,9 @@ class PairIndexEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.text_of |= {i: token.encode() for token, i in self.special.items()}
         self.split = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.cache: dict[str, list[int]] = {}
 
-    def merge_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Token ids of each piece; all pieces are merged together."""
+    def merge_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece, 32 bits each; all pieces are merged together."""
         ids: list[int] = []
         ends: list[int] = []
         for piece in pieces:
@@ -88,7 +86,7 @@ class PairIndexEncoder:
                     self._note(places, active, (ids[h], token), h)
         out, start = [], 0
         for end in ends:
-            out.append([t for t in ids[start:end] if t >= 0])
+            out.append(array("I", [t for t in ids[start:end] if t >= 0]).tobytes())
             start = end
         return out
 
@@ -99,24 +97,21 @@ class PairIndexEncoder:
                 heapq.heappush(active, (self.merge[pair][0], pair))
             places[pair].append(at)
 
-    def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text; strings of special tokens become their single id."""
-        if len(self.cache) > CACHE_PIECES:
-            self.cache.clear()
-        cache = self.cache
+    def encode_batch(self, texts: list[str], cache: dict[str, bytes]) -> Iterator[bytes]:
+        """Ids of each text, 32 bits each; strings of special tokens become their single id.
+
+        ``cache`` remembers the ids of pieces from one call to the next.
+        """
+        if len(cache) > CACHE_PIECES:
+            cache.clear()
         split = [[part if isinstance(part, int) else PIECE.findall(part) for part in self._parts(text)]
                  for text in texts]
         fresh = list({piece for parts in split for part in parts if not isinstance(part, int)
                       for piece in part if piece not in cache})
         cache.update(zip(fresh, self.merge_pieces(fresh)))
         for parts in split:
-            ids: list[int] = []
-            for part in parts:
-                if isinstance(part, int):
-                    ids.append(part)
-                else:
-                    ids.extend(chain.from_iterable(map(cache.__getitem__, part)))
-            yield np.array(ids, dtype="<u4")
+            yield b"".join([array("I", [part]).tobytes() if isinstance(part, int)
+                            else b"".join(map(cache.__getitem__, part)) for part in parts])
 
     def _parts(self, text: str) -> Iterator[str | int]:
         start = 0
@@ -126,8 +121,8 @@ class PairIndexEncoder:
             start = hit.end()
         yield text[start:]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.text_of.__getitem__, array("I", ids))).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -142,13 +137,13 @@ def encode_documents(docs: DataFrame, vocabulary: str, texts_per_merge: int = 25
     empty text has no ids and decodes to the empty text; repeated rows each get a row.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(vocabulary)
+        encoder, cache = load_encoder(vocabulary), {}
         for batch in batches:
             for start in range(0, len(batch), texts_per_merge):
                 part = batch.iloc[start:start + texts_per_merge]
-                ids = list(encoder.encode_batch([t or "" for t in part["text"]]))
+                ids = list(encoder.encode_batch([t or "" for t in part["text"]], cache))
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None),
-                                    "ids": [i.tobytes() for i in ids],
+                                    "ids": ids,
                                     "decoded": [encoder.decode(i) for i in ids]})
 
     return map_rows(docs.select("doc_id", "text"), encode, "doc_id long, ids binary, decoded string")

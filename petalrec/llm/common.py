@@ -30,6 +30,16 @@ def map_rows(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
     return df.mapInPandas(fn, schema)
 
 
+def row_key(text: str = "text") -> list[Column]:
+    """Two hashes of a row's doc_id and text, together unique in practice, also for null ids."""
+    return [F.xxhash64("doc_id", text).alias("key"), F.hash(text, "doc_id").alias("check")]
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """row (a struct of all columns), key and check, so that no column name can clash."""
+    return docs.select(F.struct("*").alias("row"), *row_key())
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One text table, stored as a Parquet file or folder below ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petalrec.llm.common import map_rows, read_documents
+from petalrec.llm.common import keyed_rows, map_rows, read_documents, row_key
 from petalrec.session import materialize, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -118,11 +118,6 @@ def scan(docs: DataFrame) -> DataFrame:
                                 "leads array<struct<pattern:string,value:string,kind:string,sure:boolean,start:int,end:int>>")
 
 
-def row_key() -> list:
-    """Two hashes of a row's id and text, by which its spans are joined back."""
-    return [F.xxhash64("doc_id", "text").alias("key"), F.hash("text", "doc_id").alias("check")]
-
-
 def trusted_patterns(leads: DataFrame) -> DataFrame:
     """Patterns whose values are mostly of one kind, from columns pattern, value and kind."""
     edges = materialize(leads.groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
@@ -159,7 +154,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The same rows and columns with every span of ``text`` replaced by its kind in brackets."""
+    """The same rows and columns with every span of ``text`` replaced by its kind in brackets.
+
+    Null texts stay null. Rows are told apart by doc_id and text, so null and repeated ids do
+    no harm, and other columns may have any name.
+    """
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("string")
@@ -171,9 +170,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = (find_personal_data(docs).filter(F.size("spans") > 0).dropDuplicates(["key", "check"])
              .select("key", "check", F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
                      .alias("found")))
-    key, check = row_key()
-    return (docs.withColumns({"key": key, "check": check}).join(found, ["key", "check"], "left")
-            .withColumn("text", mask("text", "found")).select(*docs.columns))
+    rows = keyed_rows(docs).join(found, ["key", "check"], "left")
+    return rows.select(F.col("row").withField("text", mask("row.text", "found")).alias("row")).select("row.*")
 
 
 def masked(text: str, spans: list[str]) -> str:
