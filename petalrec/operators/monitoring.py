@@ -190,3 +190,27 @@ def cooldown(alerts: DataFrame, minutes: float = 30.0) -> DataFrame:
     ship_package(alerts.sparkSession)
     return alerts.groupBy("rule").applyInPandas(lambda p: _cooldown_group(p, minutes),
                                                 "rule string, alert_at timestamp, value double")
+
+
+def conversion(requests: DataFrame, purchases: DataFrame, days: int = 7) -> DataFrame:
+    """Requests, those followed by a purchase of the same user in less than ``days`` days, and their share.
+
+    ``purchases`` has user_id and bought_at. They are first reduced to what each day of requests
+    needs: the user's last purchase of that day, whether there is one on the days between, and
+    the first one of the last day. A request then meets one row, however much its user bought.
+    """
+    day = F.to_date("bought_at")
+    bought = (purchases.groupBy("user_id", day.alias("bought_on"))
+              .agg(F.min("bought_at").alias("first"), F.max("bought_at").alias("last"))
+              .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days)))))
+    needed = bought.groupBy("user_id", F.date_sub("bought_on", F.col("later")).alias("day")).agg(
+        F.max(F.when(F.col("later") == 0, F.col("last"))).alias("same_day"),
+        F.max(F.col("later").between(1, days - 1)).alias("between"),
+        F.min(F.when(F.col("later") == days, F.col("first"))).alias("last_day"))
+    at = F.col("timestamp")
+    hit = ((F.col("same_day") >= at) | F.col("between") | (F.col("last_day") < at + F.expr(f"interval {24 * days} hours")))
+    asked = requests.filter("user_id is not null and timestamp is not null").select(
+        "user_id", F.to_date("timestamp").alias("day"), "timestamp", "fallback")
+    counted = asked.join(needed, ["user_id", "day"], "left").groupBy("day", "fallback").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(hit).alias("converted"))
+    return counted.withColumn("rate", F.col("converted") / F.col("requests"))

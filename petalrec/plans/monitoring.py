@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalrec.operators import catalog as cat
 from petalrec.operators import cleaning, drift, monitoring, text
 from petalrec.plans import reviews as rv
-from petalrec.session import materialize, path_exists, state_dir, work_dir
+from petalrec.session import materialize, state_dir, work_dir
 from petalrec.sources.tables import read_stream, read_table
+from petalrec.sources.versions import VersionedTables
 from petalrec.streaming import health, ingest
 
 CUT = "2024-01-01 00:00:00"
@@ -157,9 +156,25 @@ def scored_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.label(text.confidence(latest, rv.AS_OF))
 
 
-def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = materialize(rv.prepared(spark, data_dir))
-    return ingest.incremental_update(state, scored_new_events(spark, data_dir))
+def upsert_interactions(store: VersionedTables, scored: DataFrame) -> DataFrame:
+    """Fold scored events into the stored interactions as a new version, and return them.
+
+    A replay of the same events gives the same rows; a stop halfway leaves the old ones.
+    """
+    draft = store.draft()
+    rows = draft.write("interactions", ingest.incremental_update(store.read("interactions"), scored), "split")
+    draft.publish()
+    return rows
+
+
+def incremental_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the staged events into the interactions stored below ``out_dir``, which are prepared first if absent."""
+    store = VersionedTables(spark, out_dir or work_dir(spark, "incremental_update"))
+    if store.current() is None:
+        draft = store.draft()
+        draft.write("interactions", rv.prepared(spark, data_dir), "split")
+        draft.publish()
+    return upsert_interactions(store, scored_new_events(spark, data_dir))
 
 
 def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,36 +187,45 @@ NIGHTLY_COLUMNS = ["user_id", "product_id", "rating", "cmt_date", "confidence_sc
                    "is_hard_negative", "split"]
 
 
+def refresh_training_tables(store: VersionedTables, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored training tables from history and staged events, if these changed."""
+    merged = materialize(merged_history(spark, data_dir).withColumn("processed_comment", F.lit(None).cast("string")))
+    digest = cleaning.fingerprint(merged, ["user_id", "product_id", "rating", "cmt_date"]).first()["digest"]
+    if (store.current() or {}).get("key") == digest:
+        return store.read("interactions")
+    events = read_table(spark, data_dir, "staged_events")
+    return rv.publish_training_tables(store, merged, read_table(spark, data_dir, "catalog_products"), digest,
+                                      {"merged_events": events})
+
+
 def nightly_data_refresh(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Merge staged events, skip when the merged history's fingerprint is unchanged,
-    else rebuild and write the processed tables; returns the processed rows.
+    """Merge staged events, rebuild and check the training tables, and return the interactions.
 
-    The fingerprint and outputs are written under a state folder per input folder;
-    the output of a run is only marked current after every table is written and
-    its row count checked, so a stopped run is simply redone.
+    The tables are stored below ``state`` (a folder per input folder if not given) together with
+    the events they contain. Nothing is written while the merged history keeps its fingerprint,
+    and a stopped run leaves the old version, so it is simply started again.
     """
     base = state or state_dir(spark, "nightly_refresh/" + data_dir.strip("/").replace("/", "_"))
-    merged = materialize(merged_history(spark, data_dir).withColumn(
-        "processed_comment", F.lit(None).cast("string")))
-    fp = cleaning.fingerprint(merged, ["user_id", "product_id", "rating", "cmt_date"]).first()
-    marker = f"{base}/current/{fp['digest']}"
-    if path_exists(spark, f"{marker}/_DONE"):
-        return spark.read.parquet(f"{marker}/interactions").select(*NIGHTLY_COLUMNS)
-    rows = rv.prepare_from_reviews(merged)
-    rows.write.mode("overwrite").partitionBy("split").parquet(f"{marker}/interactions")
-    stored = spark.read.parquet(f"{marker}/interactions")
-    from petalrec.operators import prep
-    train = stored.filter(F.col("split") == "train")
-    prep.item_popularity(train).write.mode("overwrite").parquet(f"{marker}/popularity")
-    counts = {r["split"]: int(r["count"]) for r in stored.groupBy("split").count().collect()}
-    expected = rows.count()
-    if sum(counts.values()) != expected:
-        raise ValueError(f"written rows {sum(counts.values())} differ from computed {expected}")
-    manifest = {"digest": fp["digest"], "rows": expected, "rows_by_split": counts}
-    (spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1)
-     .write.mode("overwrite").text(f"{marker}/statistics"))
-    spark.createDataFrame([(fp["digest"],)], "digest string").write.mode("overwrite").parquet(f"{marker}/_DONE")
-    return stored.select(*NIGHTLY_COLUMNS)
+    return refresh_training_tables(VersionedTables(spark, base), spark, data_dir).select(*NIGHTLY_COLUMNS)
+
+
+def interaction_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the stored interactions with the staged events and list what was added, changed or removed.
+
+    Without a stored version, the interactions of the history alone are stored first.
+    """
+    store = VersionedTables(spark, out_dir or work_dir(spark, "interaction_changes"))
+    if store.current() is None:
+        rv.publish_training_tables(store, rv.clean_reviews(spark, data_dir), read_table(spark, data_dir, "catalog_products"))
+    old = store.read("interactions")
+    return ingest.changed_interactions(old, refresh_training_tables(store, spark, data_dir))
+
+
+def purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of answered requests whose user bought something within a week, by day and kind of answer."""
+    purchases = ingest.typed_events(read_table(spark, data_dir, "staged_events")).filter("interaction_type = 'purchase'")
+    requests = read_table(spark, data_dir, "request_log").filter("error is null")
+    return monitoring.conversion(requests, purchases.select("user_id", F.col("cmt_date").alias("bought_at")))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names, UTC

@@ -7,14 +7,13 @@ each job as one query, pruning columns and pushing filters into the scans.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalrec.operators import cleaning, prep, text
-from petalrec.session import work_dir
+from petalrec.session import materialize, work_dir
 from petalrec.sources.tables import read_table
+from petalrec.sources.versions import VersionedTables
 
 AS_OF = "2025-01-01 00:00:00"
 
@@ -310,40 +309,43 @@ def check_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
                                segments, split)
 
 
-def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir)
+def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole preparation, store and check its tables, and return the stored interactions."""
+    store = VersionedTables(spark, out_dir or work_dir(spark, "prepare_training_data"))
+    return publish_training_tables(store, clean_reviews(spark, data_dir), read_table(spark, data_dir, "catalog_products"))
 
 
-def write_training_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the preparation job and write its tables; returns the written interactions.
+def publish_training_tables(store: VersionedTables, clean: DataFrame, catalog: DataFrame | None = None,
+                            key: str | None = None, further: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Make the training tables of clean reviews the current version of ``store``.
 
-    Writes interactions partitioned by split, the ID maps, item popularity, hard
-    negatives and a statistics manifest holding row counts and the input
-    fingerprint, then checks the invariants and fails if any is violated.
+    Tables: interactions (partitioned by split), id_maps, popularity, hard_negatives, manifest
+    (row counts, fingerprint of the input) and any ``further`` ones. They are read back and
+    checked before readers see them; broken invariants raise an error and leave the old version.
     """
-    clean = clean_reviews(spark, data_dir)
-    rows = prepare_from_reviews(clean)
-    rows.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/interactions")
-    stored = spark.read.parquet(f"{out_dir}/interactions").select(*PREPARED_COLUMNS)
-    ids = (prep.dense_ids(stored, "user_id", "user")
-           .unionByName(prep.dense_ids(stored, "product_id", "item")))
-    ids.write.mode("overwrite").parquet(f"{out_dir}/id_maps")
+    draft = store.draft()
+    labelled = materialize(label_reviews(clean))
+    rows = materialize(prepare_from_labelled(labelled))
+    stored = draft.write("interactions", rows, "split")
     train = stored.filter(F.col("split") == "train")
-    prep.item_popularity(train, read_table(spark, data_dir, "catalog_products")).write.mode(
-        "overwrite").parquet(f"{out_dir}/popularity")
-    prep.hard_negatives(stored).write.mode("overwrite").parquet(f"{out_dir}/hard_negatives")
-    fp = cleaning.fingerprint(clean, ["user_id", "product_id", "rating", "cmt_date"]).first()
-    counts = {r["split"]: int(r["count"]) for r in stored.groupBy("split").count().collect()}
-    labelled = text.label(text.confidence(cleaning.dedup_latest(clean), AS_OF))
-    checks = check_invariants_of(stored, train, prep.segment_users(labelled), stored)
-    bad = {r["rule"]: int(r["violations"]) for r in checks.collect() if r["violations"]}
-    manifest = {"rows": int(sum(counts.values())), "rows_by_split": counts,
-                "input_rows": int(fp["rows"]), "input_digest": fp["digest"],
-                "violations": bad}
-    (spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string")
-     .coalesce(1).write.mode("overwrite").text(f"{out_dir}/manifest"))
-    if bad:
-        raise ValueError(f"prepared tables break invariants: {bad}")
+    draft.write("id_maps", prep.dense_ids(stored, "user_id", "user").unionByName(prep.dense_ids(stored, "product_id", "item")))
+    draft.write("popularity", prep.item_popularity(train, catalog))
+    draft.write("hard_negatives", prep.hard_negatives(stored))
+    for name, table in (further or {}).items():
+        draft.write(name, table)
+    counts = stored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    digest = cleaning.fingerprint(labelled, ["user_id", "product_id", "rating", "cmt_date"]).select(
+        F.col("rows").alias("input_rows"), F.col("digest").alias("input_digest"))
+    manifest = draft.write("manifest", counts.crossJoin(F.broadcast(digest)))
+    written = manifest.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    if written != (expected := rows.count()):
+        raise ValueError(f"{written} of {expected} interactions were written")
+    checks = check_invariants_of(stored, train, prep.segment_users(labelled),
+                                 stored.withColumn("holdout_type", F.lit(None).cast("string")))
+    broken = {r["rule"]: r["violations"] for r in checks.filter("violations > 0").collect()}
+    if broken:
+        raise ValueError(f"prepared tables break invariants: {broken}")
+    draft.publish(key)
     return stored
 
 

@@ -48,6 +48,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_iterations": _schema(("run_id", _S), ("iteration", _I), ("timestamp", _TS),
                               ("loss", _D), ("validation_recall", _D), ("validation_ndcg", _D),
                               ("wall_time_seconds", _D)),
+    "export_files": _schema(("file_id", _L), ("delivery_id", _L), ("file_name", _S), ("received_at", _TS),
+                            ("content", _S)),
     "spelling_fixes": _schema(("token", _S), ("correction", _S)),
 }
 
