@@ -32,6 +32,10 @@ BPR_PARAMS = {"rank": 64, "lr": 0.05, "lr_decay": 0.9, "decay_every": 10, "reg":
               "epochs": 50, "patience": 5, "init_std": 0.01, "seed": 42}
 
 
+def digest_of(df: DataFrame, cols: list[str]) -> str:
+    return cleaning.fingerprint(df, cols).first()["digest"]
+
+
 class TrainingInputs:
     """Prepared rows, positives, hard negatives, candidate items and their pools."""
 
@@ -54,6 +58,12 @@ class TrainingInputs:
         train_items = self.split_train.select("product_id").distinct()
         # Candidate negatives: the catalogue and every product with training rows.
         self.items = materialize(catalog.join(train_items, "product_id", "full"))
+        # Everything a model may learn from, so that stored state never serves changed inputs.
+        learned = [(self.rows, ["user_id", "product_id", "confidence_score", "is_positive", "split"]),
+                   (self.split, ["user_id", "product_id", "rating", "confidence_score", "comment_quality",
+                                 "is_positive", "split"]),
+                   (self.items, ["product_id", "type"])]
+        self.sources = [digest_of(df, cols) for df, cols in learned]
 
     def hard(self) -> DataFrame:
         return materialize(prep.hard_negatives(self.split))
@@ -78,8 +88,10 @@ class TrainingInputs:
     def seen(self) -> DataFrame:
         return self.train.select("user_id", "product_id")
 
-    def state(self, job: str, params: dict) -> str:
-        key = hashlib.sha256(json.dumps({"data": self.digest, **params}, sort_keys=True).encode()).hexdigest()[:16]
+    def state(self, job: str, params: dict, *more: str) -> str:
+        """The state folder of a job on these inputs; ``more`` are digests of further inputs."""
+        key = hashlib.sha256(json.dumps({"data": [*self.sources, *more], **params}, sort_keys=True).encode()
+                             ).hexdigest()[:16]
         return state_dir(self.spark, f"{job}/{key}")
 
 
@@ -187,7 +199,8 @@ def train_als_text_init(spark: SparkSession, data_dir: str, mode: str = "all") -
     items0 = materialize(text_initial_items(t, iids, p["rank"], mode, p["seed"]))
     users0 = tr.random_factors(uids, p["rank"], p["seed"])
     users, items = tr.als_sweep(ratings, users0, items0.select("id", "features"), p["rank"], p["reg"],
-                                p["alpha"], p["iters"], state=t.state("train_als_text_init", p))
+                                p["alpha"], p["iters"],
+                                state=t.state("train_als_text_init", p, digest_of(items0, ["id", "features"])))
     init = items0.select("id", "init")
     return (users.select(F.lit("user").alias("side"), "id", "features", F.lit(None).cast("string").alias("init"))
             .unionByName(items.join(init, "id", "left").select(F.lit("item").alias("side"), "id", "features",
@@ -210,7 +223,9 @@ def warm_start(t: TrainingInputs, previous: DataFrame, iters: int = 5, reg: floa
     users0, items0 = materialize(users0), materialize(items0)
     before = tr.implicit_loss(ratings, users0, items0, rank, reg, alpha)
     users, items = tr.als_sweep(ratings, users0, items0, rank, reg, alpha, iters,
-                                state=t.state("warm_start", {"iters": iters, "rank": rank, "reg": reg, "alpha": alpha}))
+                                state=t.state("warm_start", {"iters": iters, "rank": rank, "reg": reg, "alpha": alpha},
+                                              digest_of(users0, ["id", "features"]),
+                                              digest_of(items0, ["id", "features"])))
     after = tr.implicit_loss(ratings, users, items, rank, reg, alpha)
     return tr.as_factor_table(users, items), before, after
 
