@@ -7,7 +7,7 @@ truth and keyed aggregates; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalrec.functions.hashing import uniform
@@ -225,16 +225,22 @@ def serendipity(lists: DataFrame, truth: DataFrame, baseline: DataFrame, k: int
 ACTIVITY_BINS = [("[2,5)", 2, 5), ("[5,10)", 5, 10), ("[10,50)", 10, 50), ("[50,inf)", 50, None)]
 
 
+def activity_bin(activity: Column) -> Column:
+    """The name of the activity bin that a number of training rows falls into; null below the first."""
+    b = F.lit(None).cast("string")
+    for name, lo, hi in reversed(ACTIVITY_BINS):
+        inside = (activity >= lo) if hi is None else ((activity >= lo) & (activity < hi))
+        b = F.when(inside, F.lit(name)).otherwise(b)
+    return b
+
+
 def stratify(per_user: DataFrame, activity: DataFrame,
              metrics: tuple[str, ...] = ("recall", "precision", "ndcg", "hit"),
              ks: tuple[int, ...] = (10, 20)) -> DataFrame:
     """Mean metrics per activity bin and k; every bin appears, empty bins report 0."""
     spark = per_user.sparkSession
-    b = None
-    for name, lo, hi in ACTIVITY_BINS:
-        cond = (F.col("activity") >= lo) if hi is None else ((F.col("activity") >= lo) & (F.col("activity") < hi))
-        b = F.when(cond, F.lit(name)) if b is None else b.when(cond, F.lit(name))
-    binned = per_user.join(activity, "user_id", "left").withColumn("bin", b).filter(F.col("bin").isNotNull())
+    binned = per_user.join(activity, "user_id", "left").withColumn(
+        "bin", activity_bin(F.col("activity"))).filter(F.col("bin").isNotNull())
     long = binned.unpivot(["bin", "k", "user_id"], list(metrics), "metric", "value")
     agg = long.groupBy("bin", "k", "metric").agg(F.count(F.lit(1)).alias("users"), F.avg("value").alias("mean"))
     grid = spark.createDataFrame([(n, k, m) for n, _, _ in ACTIVITY_BINS for k in ks for m in metrics],
@@ -244,6 +250,20 @@ def stratify(per_user: DataFrame, activity: DataFrame,
         F.coalesce("mean", F.lit(0.0)).alias("mean"))
 
 
+def binned_quality(lists: DataFrame, truth: DataFrame, activity: DataFrame, n_catalog: int,
+                   k: int = 10) -> DataFrame:
+    """(bin, users, recall, ndcg, coverage) of k-lists over the users with a truth, one row per activity bin."""
+    bins = activity.select("user_id", activity_bin(F.col("activity")).alias("bin")).filter("bin is not null")
+    quality = evaluate(lists, truth, (k,)).join(bins, "user_id").groupBy("bin").agg(
+        F.count(F.lit(1)).alias("users"), F.avg("recall").alias("recall"), F.avg("ndcg").alias("ndcg"))
+    shown = (lists.filter(F.col("rank") <= k).join(truth.select("user_id").distinct(), "user_id", "left_semi")
+             .join(bins, "user_id").select("bin", "product_id").distinct().groupBy("bin")
+             .agg((F.count(F.lit(1)) / F.lit(n_catalog)).alias("coverage")))
+    names = lists.sparkSession.createDataFrame([(name,) for name, _, _ in ACTIVITY_BINS], "bin string")
+    return names.join(quality, "bin", "left").join(shown, "bin", "left").fillna(
+        0, ["users", "recall", "ndcg", "coverage"])
+
+
 def compare_models(per_user: DataFrame, baseline: str = "popular",
                    metrics: tuple[str, ...] = ("recall", "precision", "ndcg", "ap", "hit", "mrr")) -> DataFrame:
     """Model × metric × k table of mean, std, min, max and lift over the baseline model."""

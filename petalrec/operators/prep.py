@@ -300,3 +300,19 @@ def user_histories(reviews: DataFrame) -> DataFrame:
     """Distinct (user, product) with the last review time; train rows only when split exists."""
     src = reviews.filter(F.col("split") == "train") if "split" in reviews.columns else reviews
     return src.groupBy("user_id", "product_id").agg(F.max("cmt_date").alias("last_at"))
+
+
+def cooccurrence(pairs: DataFrame, block: int = 1000) -> DataFrame:
+    """(product_a, product_b, users): users with both products, for each pair that any user has.
+
+    A user's products are dealt into blocks of about ``block``, and each two blocks meet under
+    their own key, so a very active user's pairs are made in many tasks.
+    """
+    p = pairs.select("user_id", "product_id").filter("user_id is not null and product_id is not null").distinct()
+    sizes = p.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    p = p.join(sizes, "user_id").withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = p.select("user_id", F.col("product_id").alias("product_a"), F.col("own").alias("first"), other.alias("second"))
+    right = p.select("user_id", F.col("product_id").alias("product_b"), F.col("own").alias("second"), other.alias("first"))
+    both = left.join(right, ["user_id", "first", "second"]).filter("product_a < product_b")
+    return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("users"))

@@ -136,23 +136,11 @@ def hybrid_fallback(content_2k: DataFrame, popular: DataFrame, popular_rows: Dat
     return hyb.unionByName(pop)
 
 
-def recommend(users: DataFrame, trainable: DataFrame, cf_lists: DataFrame, fallback_lists: DataFrame,
-              popular_lists: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Route each user: trainable users with factors get model lists ('cf'), others the
-    fallback lists; a user still without rows gets popular lists. Catalogue fields attached."""
-    all_users = users.select("user_id").distinct()
-    cf_users = cf_lists.select("user_id").distinct().join(trainable.select("user_id"), "user_id", "left_semi")
-    cf = cf_lists.join(cf_users, "user_id", "left_semi").select(*RANKED).withColumn("method", F.lit("cf"))
-    rest = all_users.join(cf_users, "user_id", "left_anti")
-    fb = fallback_lists.join(rest, "user_id", "left_semi").select(*RANKED, "method")
-    served = cf.select("user_id").union(fb.select("user_id")).distinct()
-    left = all_users.join(served, "user_id", "left_anti")
-    pop = popular_lists.join(left, "user_id", "left_semi").select(*RANKED).withColumn(
-        "method", F.lit("popularity"))
-    lists = cf.unionByName(fb).unionByName(pop)
-    cat = catalog.select("product_id", "product_name", "brand", "price", "avg_star")
-    return lists.join(cat, "product_id", "left").select(
-        "user_id", "rank", "product_id", "score", "method", "product_name", "brand", "price", "avg_star")
+def with_catalog_fields(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ranked lists with the name, brand, price and rating of each product; null outside the catalogue."""
+    fields = catalog.select("product_id", "product_name", "brand", "price", "avg_star")
+    return lists.join(fields, "product_id", "left").select(
+        *RANKED, "method", "product_name", "brand", "price", "avg_star")
 
 
 # ---------------------------------------------------------------------------

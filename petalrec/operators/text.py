@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from petalrec.functions.parse import is_blank, trim_ws
-from petalrec.session import ship_package
+from petalrec.session import materialize, ship_package
 from petalrec.functions.text import (NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS, distinct_char_ratio,
                                      emoji_counts, emoji_delta, keyword_hits, word_count)
 
@@ -247,6 +247,41 @@ def mine_split_words(reviews: DataFrame, min_count: int = 5, short: int = 2) ->
             .select("first", "second", F.concat("first", "second").alias("joined"), "count"))
 
 
+def split_word_fixes(reviews: DataFrame, min_count: int = 5, short: int = 2) -> DataFrame:
+    """The mined pairs that are one word cut in two: written as one word, they are more frequent.
+
+    Without this most pairs would be two short words that merely often follow each other.
+    """
+    words = review_tokens(reviews.select("comment")).select(F.explode("tokens").alias("joined"))
+    uses = words.groupBy("joined").agg(F.count(F.lit(1)).alias("uses"))
+    return mine_split_words(reviews, min_count, short).join(uses, "joined").filter(F.col("uses") > F.col("count"))
+
+
+def rejoin_split_words(reviews: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Write each (first, second) of ``pairs`` as one word wherever the two tokens stand side by side.
+
+    Comments are read from left to right and a token is joined once at most: of "a b c" with the
+    pairs (a, b) and (b, c), "ab c" is made. Amounts such as "7 k" are no pair of letters and stay.
+    Adds ``corrected_comment`` (lower-cased, single spaces; null stays null) and ``rejoined``.
+    """
+    tokens = F.when(is_blank(F.col("comment")), F.array().cast("array<string>")).otherwise(
+        F.split(trim_ws(F.lower(F.col("comment"))), r"\s+"))
+    # Stored, as the ids must be the same in both branches below.
+    rows = materialize(reviews.withColumn("__t", tokens).withColumn("__row", F.monotonically_increasing_id()))
+    n = F.size("__t")
+    found = (rows.filter(n > 1).select("__row", "__t", F.explode(F.sequence(F.lit(1), n - 1)).alias("at"))
+             .select("__row", "at", F.col("__t")[F.col("at") - 1].alias("first"), F.col("__t")[F.col("at")].alias("second"))
+             .join(pairs.select("first", "second").distinct(), ["first", "second"], "left_semi")
+             .groupBy("__row").agg(F.sort_array(F.collect_list("at")).alias("__at")))
+    chosen = F.aggregate("__at", F.array().cast("array<int>"), lambda done, at: F.when(
+        (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)) == at - 1), done).otherwise(F.array_append(done, at)))
+    out = rows.join(found, "__row", "left").withColumn("__at", F.coalesce(chosen, F.array().cast("array<int>")))
+    joined = F.transform("__t", lambda t, i: F.when(F.array_contains("__at", i + 1), F.concat(t, F.get("__t", i + 1)))
+                         .when(~F.array_contains("__at", i), t))
+    return out.withColumn("corrected_comment", F.when(F.col("comment").isNotNull(), F.array_join(joined, " "))).withColumn(
+        "rejoined", F.size("__at")).drop("__row", "__t", "__at")
+
+
 def correction_dictionary(fixes: DataFrame) -> DataFrame:
     """One correction per token: the smallest non-null correction, null only if all are null."""
     return fixes.groupBy("token").agg(F.min("correction").alias("correction"))

@@ -133,6 +133,23 @@ def stratified_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.stratify(e.per_user(), activity)
 
 
+def rerank_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Quality and coverage of the served lists before and after hybrid reranking, per activity bin.
+
+    Lists are made from training rows alone, and only for users with held-out products.
+    """
+    from petalrec.plans.recommend import ServingInputs
+    prepared = materialize(rv.prepared(spark, data_dir))
+    train = prepared.filter(F.col("split") == "train")
+    truth = prepared.filter((F.col("split") == "test") & (F.col("is_positive") == 1)).select("user_id", "product_id")
+    activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("activity"))
+    s = ServingInputs(spark, data_dir, train, prepared.filter("is_trainable_user").select("user_id").distinct(), truth)
+    n_catalog = read_table(spark, data_dir, "catalog_products").count()
+    stages = [ev.binned_quality(lists, truth, activity, n_catalog, k).withColumn("stage", F.lit(stage))
+              for stage, lists in (("before", s.recommendations(k)), ("after", materialize(s.reranked(k))))]
+    return stages[0].unionByName(stages[1]).select("bin", "stage", "users", "recall", "ndcg", "coverage")
+
+
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model table, also exported as CSV and JSON."""
     e = EvalInputs(spark, data_dir)

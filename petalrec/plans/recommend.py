@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,43 +17,96 @@ from petalrec.sources.tables import read_table
 
 
 class ServingInputs:
-    """The tables the serving jobs share, built lazily from one data folder."""
+    """The tables the serving jobs share; each is built when a job first needs it.
+
+    ``reviews`` may stand in for all deduplicated reviews (say, to serve from training rows
+    only), ``trainable`` for the users found trainable on them, and ``users`` for everyone.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, reviews: DataFrame | None = None,
+                 trainable: DataFrame | None = None, users: DataFrame | None = None):
         self.spark, self.data_dir = spark, data_dir
-        self.reviews = materialize(rv.deduped_reviews(spark, data_dir).select(
-            "user_id", "product_id", "rating", "cmt_date"))
-        self.history = materialize(prep.user_histories(self.reviews))
-        self.users = self.reviews.select("user_id").distinct()
+        self._reviews, self._trainable, self._users = reviews, trainable, users
         self.factors = read_table(spark, data_dir, "model_factors")
         self.user_f, self.item_f = rc.factor_sides(self.factors)
-        self.units = materialize(pc.unit_vectors(spark, data_dir))
-        self.profiles = materialize(pc.user_profiles_from(self.history, self.units, "mean"))
-        self.popular = materialize(rc.popularity_list(self.reviews))
-        self.items = materialize(pc.enriched(spark, data_dir))
-        self.segments = materialize(prep.segment_users(text.label(self.reviews)))
 
-    def cf_lists(self, k: int) -> DataFrame:
-        return materialize(rc.top_k(self.user_f, self.item_f, self.history, k))
+    @cached_property
+    def reviews(self) -> DataFrame:
+        rows = self._reviews if self._reviews is not None else rv.deduped_reviews(self.spark, self.data_dir)
+        return materialize(rows.select("user_id", "product_id", "rating", "cmt_date"))
 
-    def popular_lists(self, k: int) -> DataFrame:
-        return rc.popular_fallback(self.users, self.popular, self.history, k)
+    @cached_property
+    def users(self) -> DataFrame:
+        return (self._users if self._users is not None else self.reviews).select("user_id").distinct()
 
-    def content_lists(self, k: int) -> DataFrame:
-        return rc.content_fallback(self.users, self.history, self.profiles, self.units, self.popular, k)
+    @cached_property
+    def history(self) -> DataFrame:
+        return materialize(prep.user_histories(self.reviews))
 
-    def hybrid_lists(self, k: int) -> DataFrame:
-        return materialize(rc.hybrid_fallback(materialize(self.content_lists(2 * k)), self.popular,
-                                              materialize(self.popular_lists(k)), k))
+    @cached_property
+    def units(self) -> DataFrame:
+        return materialize(pc.unit_vectors(self.spark, self.data_dir))
 
-    def recommendations(self, k: int) -> DataFrame:
-        trainable = self.segments.filter(F.col("is_trainable_user")).select("user_id")
-        return materialize(rc.recommend(self.users, trainable, self.cf_lists(k), self.hybrid_lists(k),
-                                        self.popular_lists(k), self.items))
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return materialize(pc.user_profiles_from(self.history, self.units, "mean"))
+
+    @cached_property
+    def popular(self) -> DataFrame:
+        return materialize(rc.popularity_list(self.reviews))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return materialize(pc.enriched(self.spark, self.data_dir))
+
+    @cached_property
+    def trainable(self) -> DataFrame:
+        if self._trainable is not None:
+            return self._trainable
+        segments = prep.segment_users(text.label(self.reviews))
+        return materialize(segments.filter("is_trainable_user").select("user_id"))
 
-    def signals(self, k: int = 50) -> DataFrame:
-        cands = self.recommendations(k).select("user_id", "rank", "product_id", "score", "method")
-        return rc.candidate_signals(cands, self.profiles, self.units, self.items)
+    def cf_lists(self, k: int, users: DataFrame | None = None) -> DataFrame:
+        factors = self.user_f if users is None else self.user_f.join(users, "user_id", "left_semi")
+        return materialize(rc.top_k(factors, self.item_f, self.history, k))
+
+    def popular_lists(self, k: int, users: DataFrame | None = None) -> DataFrame:
+        return rc.popular_fallback(self.users if users is None else users, self.popular, self.history, k)
+
+    def content_lists(self, k: int, users: DataFrame | None = None) -> DataFrame:
+        users = self.users if users is None else users
+        return rc.content_fallback(users, self.history, self.profiles.join(users, "user_id", "left_semi"),
+                                   self.units, self.popular, k)
+
+    def hybrid_lists(self, k: int, users: DataFrame | None = None) -> DataFrame:
+        return materialize(rc.hybrid_fallback(materialize(self.content_lists(2 * k, users)), self.popular,
+                                              materialize(self.popular_lists(k, users)), k))
+
+    def recommendations(self, k: int) -> DataFrame:
+        """Model lists for trainable users with factors, hybrid lists for the others; each user is scored once.
+
+        A user left with no rows by either gets popular products.
+        """
+        modelled = materialize(self.users.join(self.trainable, "user_id", "left_semi")
+                               .join(self.user_f, "user_id", "left_semi"))
+        others = materialize(self.users.join(modelled, "user_id", "left_anti"))
+        cf = self.cf_lists(k, modelled).withColumn("method", F.lit("cf"))
+        lists = cf.unionByName(self.hybrid_lists(k, others))
+        left = materialize(self.users.join(lists, "user_id", "left_anti"))
+        popular = self.popular_lists(k, left).withColumn("method", F.lit("popularity"))
+        return materialize(rc.with_catalog_fields(lists.unionByName(popular), self.items))
+
+    def signals(self, k: int = 50, recs: DataFrame | None = None) -> DataFrame:
+        recs = self.recommendations(k) if recs is None else recs
+        return rc.candidate_signals(recs.select("user_id", "rank", "product_id", "score", "method"),
+                                    self.profiles, self.units, self.items)
+
+    def reranked(self, k: int) -> DataFrame:
+        """The best ``k`` of 5k candidates by the hybrid score, with the fields of ``recommendations``."""
+        recs = self.recommendations(5 * k)
+        best = rc.hybrid_rerank(self.signals(recs=recs), k).select(
+            "user_id", "rank", "product_id", F.col("final_score").alias("score"))
+        return best.join(recs.drop("rank", "score"), ["user_id", "product_id"]).select(*recs.columns)
 
 
 def top_k_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -81,10 +136,11 @@ def hybrid_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10,
-                        out_dir: str | None = None) -> DataFrame:
-    """Serve every user and write the ranked lists partitioned by method."""
+                        out_dir: str | None = None, rerank: bool = False) -> DataFrame:
+    """Serve every user, reranked from 5k candidates if asked, and write the lists partitioned by method."""
     out = out_dir or work_dir(spark, "recommend_all_users")
-    recs = ServingInputs(spark, data_dir).recommendations(k)
+    s = ServingInputs(spark, data_dir)
+    recs = s.reranked(k) if rerank else s.recommendations(k)
     recs.write.mode("overwrite").partitionBy("method").parquet(f"{out}/lists")
     stored = spark.read.parquet(f"{out}/lists")
     return stored.select("user_id", "rank", "product_id", "score", "method", "product_name", "brand",

@@ -189,6 +189,18 @@ def split_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.mine_split_words(clean_reviews(spark, data_dir))
 
 
+def rejoin_split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments with wrongly split words written as one again."""
+    reviews = materialize(clean_reviews(spark, data_dir))
+    return text.rejoin_split_words(reviews, text.split_word_fixes(reviews)).select(
+        "user_id", "product_id", "cmt_date", "corrected_comment", "rejoined")
+
+
+def user_item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who reviewed both products, per pair of products."""
+    return prep.cooccurrence(deduped_reviews(spark, data_dir))
+
+
 def apply_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.apply_corrections(clean_reviews(spark, data_dir),
                                   read_table(spark, data_dir, "spelling_fixes"))
