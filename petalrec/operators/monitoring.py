@@ -135,15 +135,12 @@ def _minutes(window: str) -> int:
     return int(num) * (60 if unit.startswith("hour") else 1)
 
 
-def windows_with_gaps(log: DataFrame, size: str) -> DataFrame:
-    """Health metrics of every tumbling window between the first and last request, empty ones included."""
+def fill_gaps(metrics: DataFrame, size: str) -> DataFrame:
+    """Every tumbling window between the first and last one of ``metrics``, those without requests included."""
     m = _minutes(size)
-    metrics = window_metrics(log, size)
-    span = log.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
     step = m * 60
-    starts = span.select(F.explode(F.sequence(
-        (F.floor(F.unix_seconds("lo") / step) * step).cast("long"),
-        (F.floor(F.unix_seconds("hi") / step) * step).cast("long"), F.lit(step))).alias("s")).select(
+    starts = metrics.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).select(
+        F.explode(F.sequence(F.unix_seconds("lo"), F.unix_seconds("hi"), F.lit(step).cast("long"))).alias("s")).select(
         F.timestamp_seconds("s").alias("window_start"))
     j = starts.join(metrics.drop("window_end"), "window_start", "left")
     return j.withColumn("requests", F.coalesce("requests", F.lit(0))).withColumn(
@@ -153,22 +150,44 @@ def windows_with_gaps(log: DataFrame, size: str) -> DataFrame:
 def evaluate_alerts(log: DataFrame, rules: list[tuple] | None = None) -> DataFrame:
     """(rule, severity, window_start, value, window_end) for each window where a rule's comparison holds."""
     rs = rules or DEFAULT_RULES
+    log = log.filter("timestamp is not null")
+    return alerts_in_windows({size: window_metrics(log, size) for size in {r[4] for r in rs}}, rs)
+
+
+def alerts_in_windows(metrics: dict[str, DataFrame], rules: list[tuple]) -> DataFrame:
+    """``evaluate_alerts`` on window metrics that were computed before, by window size."""
+    windows = {size: fill_gaps(m, size) for size, m in metrics.items()}
     out = None
-    by_window: dict[str, DataFrame] = {}
-    for name, metric, op, thr, window, sev in rs:
-        if window not in by_window:
-            by_window[window] = windows_with_gaps(log, window)
-        w = by_window[window]
+    for name, metric, op, thr, window, sev in rules:
         v = F.col(metric).cast("double")
         cond = {">": v > thr, "<": v < thr, ">=": v >= thr, "<=": v <= thr, "==": v == thr}[op]
-        fired = w.filter(cond).select(F.lit(name).alias("rule"), F.lit(sev).alias("severity"),
-                                      "window_start", v.alias("value"),
-                                      (F.col("window_start") + F.expr(f"INTERVAL {_minutes(window)} MINUTES"))
-                                      .alias("window_end"))
+        fired = windows[window].filter(cond).select(
+            F.lit(name).alias("rule"), F.lit(sev).alias("severity"), "window_start", v.alias("value"),
+            (F.col("window_start") + F.expr(f"INTERVAL {_minutes(window)} MINUTES")).alias("window_end"))
         out = fired if out is None else out.unionByName(fired)
     return out
 
 
+def incidents(alerts: DataFrame, rules: list[tuple] | None = None, minutes: float = 30.0) -> DataFrame:
+    """Runs of consecutive windows in which a rule fires, with their worst value and notifications sent.
+
+    ``minutes`` is the cooldown between two notifications of a rule; it runs on from one incident to
+    the next. A rule has one alert per window at most, so its rows grow with time, not with traffic.
+    """
+    low = [r[0] for r in rules or DEFAULT_RULES if r[2].startswith("<")]
+    sent = cooldown(alerts.select("rule", F.col("window_end").alias("alert_at"), "value"), minutes).select(
+        "rule", F.col("alert_at").alias("window_end"), F.lit(1).alias("sent"))
+    in_time = Window.partitionBy("rule").orderBy("window_start")
+    opens = F.coalesce(F.lag("window_end").over(in_time) != F.col("window_start"), F.lit(True))
+    runs = (alerts.join(sent, ["rule", "window_end"], "left").withColumn("opens", opens.cast("int"))
+            .withColumn("incident", F.sum("opens").over(in_time)))
+    return runs.groupBy("rule", "incident").agg(
+        F.min("window_start").alias("started_at"), F.max("window_end").alias("ended_at"),
+        F.count(F.lit(1)).alias("windows"),
+        F.when(F.col("rule").isin(low), F.min("value")).otherwise(F.max("value")).alias("worst"),
+        F.count("sent").alias("notifications")).drop("incident")
+
+
 def _cooldown_group(pdf: pd.DataFrame, minutes: float) -> pd.DataFrame:
     pdf = pdf.sort_values("alert_at", kind="stable")
     keep, last = [], None

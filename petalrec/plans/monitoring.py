@@ -11,7 +11,7 @@ from petalrec.plans import reviews as rv
 from petalrec.session import materialize, state_dir, work_dir
 from petalrec.sources.tables import read_stream, read_table
 from petalrec.sources.versions import VersionedTables
-from petalrec.streaming import health, ingest
+from petalrec.streaming import health, incidents, ingest
 
 CUT = "2024-01-01 00:00:00"
 AS_OF = "2025-01-01 00:00:00"
@@ -107,6 +107,14 @@ def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.cooldown(alerts.select("rule", F.col("window_end").alias("alert_at"), "value"))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the alert rules over the request stream to the end of the available data; returns the incidents."""
+    out = out_dir or work_dir(spark, "alert_incidents")
+    incidents.run_incident_stream(read_stream(spark, data_dir, "request_log"), out,
+                                  f"{out}/checkpoint").awaitTermination()
+    return incidents.read_incidents(spark, out)
+
+
 # ---------------------------------------------------------------------------
 # Ingestion
 
