@@ -29,12 +29,13 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Input columns: conv_id, seq, message_id, kind, role, text. A message stands where its
     first event stands and has the role of its latest version's first event. Null texts
-    are empty, null roles are the empty role, and ties in seq fall back to role and text.
+    are empty, null roles are the empty role, events of no kind are messages, and ties in seq
+    fall back to role and text.
     """
     order = [F.col("seq"), F.col("role"), F.col("text")]
     message = Window.partitionBy("conv_id", "message_id")
     so_far = message.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = (F.col("kind") != "delta").cast("int")
+    starts = F.coalesce(F.col("kind") != "delta", F.lit(True)).cast("int")
     versions = (events.select("conv_id", "seq", "message_id", "kind", F.coalesce("role", F.lit("")).alias("role"),
                               F.coalesce("text", F.lit("")).alias("text"))
                 .repartition("conv_id")

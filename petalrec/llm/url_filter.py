@@ -23,9 +23,16 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def canonical_url(host: Column, path: Column) -> Column:
-    """Host without ``www.`` and path without closing slashes; scheme, query and fragment go."""
-    return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"/+$", ""))
+def canonical_page(url: Column) -> Column:
+    """Host without ``www.`` and default port, and path without closing slashes; the rest goes."""
+    return F.concat(F.regexp_replace(url_host(url), r"^www\.|:(80|443)?$", ""),
+                    F.regexp_replace(url_path(url), r"/+$", ""))
+
+
+def canonical_url(url: Column) -> Column:
+    """The canonical page with the query, if there is one."""
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
+    return F.concat(canonical_page(url), query)
 
 
 def _block(url: Column, blocks: int) -> Column:
@@ -45,7 +52,8 @@ def _mask(url: Column) -> Column:
 def judge_urls(pages: DataFrame, listed: DataFrame, rules=tuple(RULES)) -> DataFrame:
     """Verdict for every URL: the longest fitting rule's, else block if listed, else allow.
 
-    ``listed`` has a column ``url``. Returns page_id, host, path, rule, verdict and listed.
+    ``listed`` has a column ``url``; one with a query stands for itself, one without for the
+    page under any query. Returns page_id, host, path, rule, verdict and listed.
     A URL that is null or has no ``://`` has an empty host and path and is allowed.
     """
     parts = pages.select("page_id", "url").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
@@ -55,18 +63,24 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules=tuple(RULES)) -> DataF
         fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
         rule = F.when(fits, F.lit(host + path)).otherwise(rule)
         verdict = F.when(fits, F.lit(says)).otherwise(verdict)
-    judged = parts.withColumns({"rule": rule, "ruled": verdict, "key": canonical_url(F.col("host"), F.col("path"))})
+    judged = parts.withColumns({"rule": rule, "ruled": verdict, "key": canonical_url(F.col("url")),
+                                "page": canonical_page(F.col("url"))})
 
-    keys = (listed.select(canonical_url(url_host(F.col("url")), url_path(F.col("url"))).alias("key"))
+    keys = (listed.select(canonical_url(F.col("url")).alias("key"))
             .filter("key != ''").distinct())
     blocks = max(1, min(MOST_BLOCKS, keys.count() * BITS_PER_URL // 64))
     bloom = keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_mask(F.col("key"))).alias("bits"))
     # At most MOST_BLOCKS rows of two numbers, whatever the length of the list.
-    probed = (judged.withColumn("block", _block(F.col("key"), blocks)).join(F.broadcast(bloom), "block", "left")
-              .withColumn("possible", F.coalesce(F.col("bits").bitwiseAND(_mask(F.col("key"))) == _mask(F.col("key")),
-                                                 F.lit(False)))
-              .drop("block", "bits"))
-    hits = probed.filter("possible").join(keys.withColumn("listed", F.lit(True)), "key", "left")
+    def probe(urls: DataFrame, name: str) -> DataFrame:
+        mask = _mask(F.col(name))
+        return (urls.withColumn("block", _block(F.col(name), blocks)).join(F.broadcast(bloom), "block", "left")
+                .withColumn(f"maybe_{name}", F.coalesce(F.col("bits").bitwiseAND(mask) == mask, F.lit(False)))
+                .drop("block", "bits"))
+
+    probed = probe(probe(judged, "key"), "page").withColumn("possible", F.expr("maybe_key or maybe_page"))
+    hits = (probed.filter("possible").join(keys.withColumn("one", F.lit(True)), "key", "left")
+            .join(keys.select(F.col("key").alias("page"), F.lit(True).alias("all")), "page", "left")
+            .withColumn("listed", F.coalesce("one", "all")).drop("one", "all"))
     rest = probed.filter("not possible").withColumn("listed", F.lit(False))
     listed_too = F.coalesce("listed", F.lit(False))
     return hits.unionByName(rest).select(
