@@ -2,7 +2,7 @@
 
 Each hashed n-gram that a text holds is scaled by the log of how much more common it is in
 good than in bad texts. A linear model with hinge loss is then fitted on the scaled
-indicators by dual coordinate descent, and its margin is turned into a probability.
+indicators by dual coordinate descent, block by block, and its margin is turned into a probability.
 """
 
 from __future__ import annotations
@@ -18,30 +18,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalrec.llm.common import map_rows, read_documents
-from petalrec.session import materialize, ship_package
+from petalrec.session import materialize, ship_package, work_dir
 
 # Words, and marks one by one, so that a text is also known by how it uses marks.
 TOKEN = re.compile(r"\w+|[^\w\s]")
 BUCKETS = 1 << 18
-# Labelled texts that the linear model is fitted on; the log-count ratios use all of them.
-SAMPLE = 10_000
-# Added to every count, penalty on errors, passes over the sample.
+# Labelled texts that one task fits a linear model on.
+BLOCK = 10_000
+# Added to every count, penalty on errors, passes over a block.
 SMOOTHING, COST, PASSES = 1.0, 1.0, 20
-# Of the sample, one text in FOLD is left out of the fit and sets the probabilities.
+# Of a block, one text in FOLD is left out of the fit and sets the probabilities.
 FOLD = 5
 _MIX = 0x9E3779B97F4A7C15
 
 
 @dataclass
 class Model:
-    """Weight of every bucket, and the line from a margin to the log odds of a good text."""
+    """Weight of every bucket in the log odds of a good text, and their offset."""
     weights: np.ndarray
-    slope: float
     offset: float
 
     def score(self, features: np.ndarray) -> float:
         margin = float(self.weights[features].sum()) / max(len(features), 1) ** 0.5
-        return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -50, 50))))
+        return float(1 / (1 + np.exp(-np.clip(margin + self.offset, -50, 50))))
 
 
 def features_of(text: str | None, codes: dict[str, int]) -> np.ndarray:
@@ -65,14 +64,27 @@ def features_of(text: str | None, codes: dict[str, int]) -> np.ndarray:
     return np.flatnonzero(hit)
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """key, label and features (buckets as 32-bit integers) of columns key, label and text."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def pack(features: np.ndarray) -> bytes:
+    """Sorted buckets as the gaps between them: the upper bytes are mostly alike and compressed, the lowest are not."""
+    gaps = np.diff(features, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
+    return zlib.compress(gaps[:, 1:3].T.tobytes(), 1) + gaps[:, 0].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    reader = zlib.decompressobj()
+    upper = np.frombuffer(reader.decompress(data), dtype=np.uint8).reshape(2, -1).astype(np.int64)
+    return np.cumsum(np.frombuffer(reader.unused_data, dtype=np.uint8) + (upper[0] << 8) + (upper[1] << 16))
+
+
+def packed_features(text: str) -> Column:
+    """The packed buckets of a text column."""
+    @F.pandas_udf("binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes: dict[str, int] = {}
-        for batch in batches:
-            yield batch[["key", "label"]].assign(features=[features_of(t, codes).astype("<i4").tobytes() for t in batch["text"]])
+        for texts in batches:
+            yield pd.Series([pack(features_of(t, codes)) for t in texts], dtype=object)
 
-    return map_rows(rows.select("key", "label", "text"), run, "key long, label int, features binary")
+    return run(text)
 
 
 def count_ratios(labelled: DataFrame) -> np.ndarray:
@@ -84,7 +96,7 @@ def count_ratios(labelled: DataFrame) -> np.ndarray:
         counts = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
             for label, features in zip(batch["label"], batch["features"]):
-                counts[label, np.frombuffer(features, dtype="<i4")] += 1
+                counts[label, unpack(features)] += 1
         some = np.flatnonzero(counts.any(axis=0))
         yield pd.DataFrame({"bucket": some, "bad": counts[0, some], "good": counts[1, some]})
 
@@ -141,46 +153,74 @@ def fit_line(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def train(labelled: DataFrame) -> Model:
-    """Fit the model on rows of key, label (0 or 1) and text.
+def fit_block(features: list[np.ndarray], good: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weight of every bucket in the log odds of a good text, and their offset, from one block of texts.
 
-    Log-count ratios come from all rows, the linear model from SAMPLE rows chosen by a hash of
-    their key and text. Both classes weigh the same. Without rows of both classes every text
-    gets the share of good rows, or one half if there are none.
+    Both classes weigh the same. Without texts of both classes only the offset says how many are good.
     """
-    rows = materialize(with_features(labelled))
-    ratios = count_ratios(rows)
-    sample = (rows.orderBy(F.xxhash64("key", "features"), "key", "features", "label").limit(SAMPLE).toPandas())
-    features = [np.frombuffer(f, dtype="<i4") for f in sample["features"]]
-    good = sample["label"].to_numpy() == 1
     if good.all() or not good.any():
         share = (good.sum() + 1) / (len(good) + 2)
-        return Model(np.zeros(BUCKETS, dtype=np.float32), 0.0, float(np.log(share / (1 - share))))
+        return np.zeros(BUCKETS), float(np.log(share / (1 - share)))
     fit = np.arange(len(good)) % FOLD != 0
     if len(set(good[fit])) < 2 or len(set(good[~fit])) < 2:
         fit = np.ones(len(good), dtype=bool)
     costs = np.where(good, COST * fit.sum() / (2 * max(good[fit].sum(), 1)), COST * fit.sum() / (2 * max((~good[fit]).sum(), 1)))
     chosen = np.flatnonzero(fit)
-    weights = descend_duals([features[i] for i in chosen], np.where(good, 1.0, -1.0)[chosen], ratios, costs[chosen])
-    weights = (weights * ratios).astype(np.float32)
+    weights = ratios * descend_duals([features[i] for i in chosen], np.where(good, 1.0, -1.0)[chosen], ratios, costs[chosen])
     apart = np.flatnonzero(~fit) if not fit.all() else chosen
     margins = np.array([weights[features[i]].sum() / max(len(features[i]), 1) ** 0.5 for i in apart])
-    return Model(weights, *fit_line(margins, good[apart]))
+    slope, offset = fit_line(margins, good[apart])
+    return slope * weights, offset
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id and score (0 to 1, higher for better texts) of every row; an empty text has its own constant score."""
-    ship_package(docs.sparkSession)
+def fit_rows(rows: DataFrame) -> Model:
+    """The model of all rows of key, label (0 or 1) and packed features.
+
+    Rows are dealt by a hash into blocks of about BLOCK, each block is fitted in a task, and the
+    log odds that the blocks give are averaged. What reaches the driver is one row per bucket.
+    """
+    blocks = max(1, round(rows.count() / BLOCK))
+    ratios = rows.sparkSession.sparkContext.broadcast(count_ratios(rows))
+
+    def fit(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["place", "label"])
+        weights, offset = fit_block([unpack(f) for f in block["features"]], block["label"].to_numpy() == 1, ratios.value)
+        some = np.flatnonzero(weights)
+        # The offset takes the place after the last bucket.
+        return pd.DataFrame({"bucket": np.append(some, BUCKETS), "weight": np.append(weights[some], offset)})
+
+    place = F.xxhash64("key", "features")
+    fitted = (rows.select("label", "features", place.alias("place"), F.pmod(place, F.lit(blocks)).alias("block"))
+              .groupBy("block").applyInPandas(fit, "bucket int, weight double")
+              .groupBy("bucket").agg((F.sum("weight") / blocks).alias("weight")).toPandas())
+    weights = np.zeros(BUCKETS + 1)
+    weights[fitted["bucket"]] = fitted["weight"]
+    return Model(weights[:-1].astype(np.float32), float(weights[-1]))
+
+
+def train(labelled: DataFrame) -> Model:
+    """Fit the model on all rows of key, label (0 or 1) and text; without rows every text gets one half."""
+    ship_package(labelled.sparkSession)
+    return fit_rows(materialize(labelled.select("key", "label", packed_features("text").alias("features"))))
+
+
+def score_features(rows: DataFrame, model: Model) -> DataFrame:
+    """doc_id and score of rows of doc_id and packed features."""
     # One weight per bucket: a megabyte, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[str, int] = {}
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "score": [shared.value.score(features_of(t, codes)) for t in batch["text"]]})
+                                "score": [shared.value.score(unpack(f)) for f in batch["features"]]})
+
+    return map_rows(rows.select("doc_id", "features"), run, "doc_id long, score double")
+
 
-    return map_rows(docs.select("doc_id", "text"), run, "doc_id long, score double")
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """doc_id and score (0 to 1, higher for better texts) of every row; an empty text has its own constant score."""
+    ship_package(docs.sparkSession)
+    return score_features(docs.select("doc_id", packed_features("text").alias("features")), model)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -194,10 +234,16 @@ def document_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     Labels that are null, or that differ for one document, are not used. Repeated rows each
     get a row, null and empty texts a score too.
     """
-    docs = read_documents(spark, data_dir)
+    ship_package(spark)
+    folder = work_dir(spark, "quality_model")
+    # Texts are read once; their packed features take about half the room.
+    read_documents(spark, data_dir).select("doc_id", packed_features("text").alias("features")).write.parquet(f"{folder}/features")
+    docs = spark.read.parquet(f"{folder}/features")
     labels = (read_documents(spark, data_dir, "labels").filter(~held_out(F.col("doc_id"))).groupBy("doc_id")
               .agg(F.min("quality").alias("label"), F.max("quality").alias("other")).filter("label = other"))
-    labelled = docs.join(labels, "doc_id").select(F.col("doc_id").alias("key"), F.col("label").cast("int").alias("label"), "text")
-    return score_texts(docs, train(labelled)).select(
+    # Labels grow with the documents, so they are not broadcast.
+    (docs.filter(~held_out(F.col("doc_id"))).join(labels.hint("merge"), "doc_id")
+     .select(F.col("doc_id").alias("key"), F.col("label").cast("int").alias("label"), "features").write.parquet(f"{folder}/labelled"))
+    return score_features(docs, fit_rows(spark.read.parquet(f"{folder}/labelled"))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))

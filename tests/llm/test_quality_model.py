@@ -60,3 +60,27 @@ def test_dual_descent_reaches_the_least_loss():
     for k in range(20_000):
         w -= step / (1 + k / 50) * (w - x.T @ (costs * signs * (signs * (x @ w) < 1)))
     assert loss(best) == pytest.approx(loss(w), rel=0.01)
+
+
+def test_features_survive_packing():
+    for features in ([], [0, 65_535, 65_536, 200_000, quality_model.BUCKETS - 1], [131_072]):
+        assert quality_model.unpack(quality_model.pack(np.array(features, dtype=np.int64))).tolist() == features
+
+
+def test_every_labelled_text_is_fitted(spark, monkeypatch):
+    rows = [(i, i % 2, f"{'fine' if i % 2 else 'poor'} words number {i}") for i in range(400)]
+    table = spark.createDataFrame(rows, "key long, label int, text string")
+    fitted = spark.sparkContext.accumulator(0)
+    fit = quality_model.fit_block
+
+    def counted(features, good, ratios):
+        fitted.add(len(features))
+        assert len(features) < 200
+        return fit(features, good, ratios)
+
+    monkeypatch.setattr(quality_model, "BLOCK", 100)
+    monkeypatch.setattr(quality_model, "fit_block", counted)
+    model = quality_model.train(table)
+    assert fitted.value == len(rows)
+    scores = {r.doc_id: r.score for r in quality_model.score_texts(table.withColumnRenamed("key", "doc_id"), model).collect()}
+    assert all((scores[i] > 0.5) == bool(label) for i, label, _ in rows)
