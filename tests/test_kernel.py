@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from petalrec.operators.kernel import top_k_scores
+from petalrec.operators.kernel import _cell_top_k, top_k_scores
 
 
 def _brute(qv, iv, qids, iids, excl, k):
@@ -48,3 +49,18 @@ def test_top_k_returns_fewer_when_few_items_are_allowed(spark):
     exclude = spark.createDataFrame([(1, 7), (1, 9)], "user_id long, product_id long")
     rows = top_k_scores(queries, items, 5, exclude=exclude).collect()
     assert [(r["product_id"], r["rank"]) for r in rows] == [(8, 1)]
+
+
+def test_one_cell_ranks_exactly_among_many_items():
+    rng = np.random.default_rng(11)
+    qv, iv = rng.normal(size=(3, 8)), rng.normal(size=(5000, 8))
+    iv[2500:] = iv[:2500]  # every score comes twice, and the smaller item id wins
+    iv[7] = np.nan
+    queries = pd.DataFrame({"qid": [1, 2, 3, 2], "qvec": [*qv, None], "__kind": [0, 0, 0, 1], "xid": [None, None, None, 20]})
+    items = pd.DataFrame({"iid": range(5000), "ivec": list(iv)})
+    got = _cell_top_k(queries, items, 40, 3, None, False)
+    scores = np.round(qv @ iv.T, 3)
+    scores[1, 20] = scores[:, 7] = -np.inf
+    for q, rows in got.groupby("qid"):
+        assert rows["iid"].tolist() == np.lexsort((np.arange(5000), -scores[q - 1]))[:40].tolist()
+    assert got["lrank"].tolist() == [*range(1, 41)] * 3
