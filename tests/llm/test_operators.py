@@ -138,6 +138,18 @@ def test_learnt_bands_on_held_out_labels(spark, data_root):
     assert share[1][0] > 1000 and share[1][1] > 0.99
 
 
+def test_bands_count_every_labelled_document(spark):
+    scored = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(False).alias("base_failed"),
+                                      *((F.col("id") / 1000).alias(name) for name in fertility.MEASURES[:-1]),
+                                      F.lit(None).cast("double").alias(fertility.MEASURES[-1]))
+    bands = fertility.bands_of(scored, scored.select("doc_id", F.lit(1).alias("quality")))
+    low, high = 0.01 * 4.999, 0.99 * 4.999
+    room = fertility.MARGIN * (high - low)
+    assert bands["en"][0] == pytest.approx((low - room, high + room))
+    held = scored.limit(1).withColumn(fertility.MEASURES[0], F.explode(F.array(F.lit(1.0), F.lit(high + room + 0.1))))
+    assert [r[0] for r in held.select(fertility.in_bands(bands)).collect()] == [True, False]
+
+
 def test_token_records_round_trip(spark, tmp_path):
     texts = ["Some text here", "more <|endoftext|>"]
     manifest = token_records.write_records(docs(spark, texts), token_records.default_vocabulary(), str(tmp_path))
