@@ -19,6 +19,8 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="petalrec-test-ckpt-")
     session = build_session("local[4]", app="petalrec-tests", shuffle_partitions=8,
                             conf={"spark.checkpoint.dir": ckpt,
+                                  # All tests share one JVM, and a gigabyte is too little for them.
+                                  "spark.driver.memory": "6g",
                                   "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

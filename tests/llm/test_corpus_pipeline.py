@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from petalrec.llm import fertility
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, `check` string, found string, row string"
 
@@ -48,3 +49,12 @@ def test_the_whole_run(spark, folder):
     path, _ = folder
     out = corpus_pipeline.run(spark, path)
     assert out.count() == 7 and out.filter(F.col("doc_id").isNull()).count() == 2
+
+
+def test_quality_stage_keeps_what_the_judge_keeps(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    judged = fertility.judge_documents(docs, labels).filter("kept").select("doc_id")
+    kept = fertility.keep_good(docs, labels)
+    assert kept.schema == docs.schema and 0 < kept.count() < docs.count()
+    assert sorted(judged.collect()) == sorted(kept.select("doc_id").collect())
+    assert kept.exceptAll(docs).isEmpty()
