@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalrec.llm.common import map_rows, read_documents
@@ -31,6 +31,8 @@ LEAST_ESTIMATE = 0.58
 BLOCK_SHINGLES, SHORT_TEXT = 3_000_000, 300
 # Texts that are compared with one copy of their hub's text.
 PARTNERS = 500
+# Bits of the bitmap that tells which texts are needed: 8 MB at most.
+MARKS = 1 << 26
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,8 +166,24 @@ def link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def one_text(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node and text of the given nodes, each once."""
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes.distinct(), "node", "left_semi")
+    """node and text of the given nodes, each once.
+
+    A bitmap of hashed nodes, of at most MARKS bits, travels to the documents first. Most texts that
+    nobody asked for are dropped where they are read, so a large corpus is not shuffled for a few.
+    """
+    nodes = materialize(nodes.distinct())
+
+    def mark(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(MARKS))
+
+    marks = nodes.select(mark("node").alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    at = F.bitmap_bit_position("mark").cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("getbit", byte, at % 8) == 1
+    texts = (docs.select(F.col("doc_id").alias("node"), "text").withColumn("mark", mark("node"))
+             .withColumn("part", F.bitmap_bucket_number("mark")).join(F.broadcast(marks), "part").filter(marked)
+             .select("node", "text").join(nodes, "node", "left_semi"))
     return texts.groupBy("node").agg(F.min("text").alias("text"))
 
 

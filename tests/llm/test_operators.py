@@ -60,6 +60,23 @@ def test_a_chain_of_copies_in_small_blocks(spark, monkeypatch):
     assert [got[i] for i in range(12)] == [0] * 12
 
 
+def test_only_needed_texts_are_shuffled(spark, monkeypatch, capsys):
+    # So few bits that nodes share them; the texts must be right all the same.
+    monkeypatch.setattr(near_duplicates, "MARKS", 16, raising=False)
+    table = docs(spark, [f"text {i}" for i in range(100)])
+    nodes = spark.createDataFrame([(0,), (7,), (7,), (99,), (500,)], "node long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates.one_text(table, nodes)
+        assert {r.node: r.text for r in found.collect()} == {i: f"text {i}" for i in (0, 7, 99)}
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Tables too large to be broadcast are joined by hash, but the texts are filtered before that.
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in near_duplicates.components(links).collect()}
