@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from petalrec.operators import cleaning
+from petalrec.operators import cleaning, text
+from petalrec.plans import reviews as rv
 
 # Java interprets longer methods for good, which is many times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -43,3 +44,13 @@ def test_cleaning_is_compiled(raw, capsys):
 def test_first_reason_wins(raw):
     found = [r.reject_reason for r in cleaning.validate_reviews(raw).collect()]
     assert found == ["accepted"] * 3 + ["type_error", "missing_value", "missing_time", "rating_range"]
+
+
+def test_comment_scores_are_compiled(raw, capsys):
+    clean = cleaning.accepted_reviews(cleaning.validate_reviews(raw)).localCheckpoint()
+    assert largest_method(text.confidence(clean, rv.AS_OF), capsys) < LARGEST_COMPILED_METHOD
+
+
+def test_keywords_and_emoji_names_are_counted(raw):
+    rows = text.emoji_signal(text.keyword_sentiment(raw)).select("keyword_hits", "pos", "neg").collect()
+    assert [tuple(r) for r in rows] == [(2, 1, 0)] + [(0, 0, 0)] * 6
