@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from petalrec.operators import cleaning, text
 from petalrec.plans import reviews as rv
@@ -54,3 +55,9 @@ def test_comment_scores_are_compiled(raw, capsys):
 def test_keywords_and_emoji_names_are_counted(raw):
     rows = text.emoji_signal(text.keyword_sentiment(raw)).select("keyword_hits", "pos", "neg").collect()
     assert [tuple(r) for r in rows] == [(2, 1, 0)] + [(0, 0, 0)] * 6
+
+
+def test_the_export_is_parsed_once(spark, small_dir):
+    prepared = rv.prepared(spark, small_dir)
+    assert "FileScan" not in prepared._jdf.queryExecution().toString()
+    assert prepared.filter(F.col("split") == "train").count() > 0
